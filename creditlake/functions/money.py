@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HUNDRED = F.lit(100).cast("decimal(3,0)")
+
+
+def _hundred() -> Column:
+    return F.lit(100).cast("decimal(3,0)")
 
 
 def exact_mean(col: str | Column, scale: int, out_type: str) -> Column:
@@ -23,7 +26,7 @@ def exact_mean(col: str | Column, scale: int, out_type: str) -> Column:
 
 def ratio_pct(num: Column, den: Column, scale: int = 2, out_type: str = "decimal(7,2)") -> Column:
     """100 × num ÷ den rounded half away from zero; NULL when den is 0 or NULL."""
-    q = F.try_divide(num.cast("decimal(22,2)") * HUNDRED, den.cast("decimal(22,2)"))
+    q = F.try_divide(num.cast("decimal(22,2)") * _hundred(), den.cast("decimal(22,2)"))
     return F.round(q, scale).cast(out_type)
 
 

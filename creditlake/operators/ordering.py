@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlake.session import checkpoint_root
+
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -44,6 +46,7 @@ def ordered_index(df: DataFrame, order: list[Column], num_partitions: int | None
                   index_col: str = "_idx") -> Indexed:
     """Number the rows of ``df`` 0..N-1 in the given order (ties in any order)."""
     n = _partitions(df, num_partitions)
+    checkpoint_root(df.sparkSession)
     tb = "_tiebreak"
     keys = list(order) + [F.col(tb)]
     staged = (df.withColumn(tb, F.monotonically_increasing_id())

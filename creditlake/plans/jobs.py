@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.plans import analytics, checks, profiling, reports
+from creditlake.operators.latest import latest_per_key
+from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
+from creditlake.plans import analytics, builders, checks, profiling, reports
 from creditlake.sources.tables import (BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
                                        read_table)
 
@@ -199,5 +201,45 @@ def recovery_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_default_record(spark: SparkSession, root: str) -> DataFrame:
-    from creditlake.operators.latest import latest_per_key
     return latest_per_key(_t(spark, root, DEFAULT_EVENTS), "loan_id", "recorded_at")
+
+
+# --- table builders -----------------------------------------------------------------
+
+def shuffled_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return builders.shuffled_surrogate_keys(_t(spark, root, LOAN_APPLICATIONS))
+
+
+def build_customers(spark: SparkSession, root: str) -> DataFrame:
+    return builders.build_customers(_t(spark, root, LOAN_APPLICATIONS))
+
+
+def build_loans(spark: SparkSession, root: str) -> DataFrame:
+    return builders.build_loans(_t(spark, root, LOAN_APPLICATIONS))
+
+
+def build_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return builders.build_defaults(_t(spark, root, LOANS))
+
+
+def loan_summary_view(spark: SparkSession, root: str) -> DataFrame:
+    return builders.loan_summary(_t(spark, root, LOANS), _t(spark, root, BORROWERS), _t(spark, root, DEFAULT_EVENTS))
+
+
+def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return builders.loan_age_distribution(_t(spark, root, LOANS), _t(spark, root, BORROWERS),
+                                          _t(spark, root, DEFAULT_EVENTS))
+
+
+# --- sketches -----------------------------------------------------------------------
+
+QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
+
+
+def loan_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx_quantiles(_t(spark, root, LOANS), "loan_amnt", list(QUANTILE_PROBABILITIES))
+
+
+def approx_loan_amount_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    loans = _t(spark, root, LOANS).select("loan_id", "loan_amnt")
+    return approx_percent_rank(loans, "loan_amnt", "approx_pct")

@@ -2,25 +2,29 @@
 
 Jobs that cut lineage or keep state write into the shared folder named by the
 session's ``spark.checkpoint.dir``. The library never invents a local folder on a
-cluster: if the setting is missing it raises, and callers (tests, notebooks) set it.
+cluster: if the setting is missing there it raises. Only a session running in local
+mode (tests, notebooks) without the setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder, also installed as the context's checkpoint dir."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
+        root = tempfile.mkdtemp(prefix="creditlake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
