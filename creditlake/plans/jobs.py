@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
 from creditlake.plans import analytics, builders, checks, profiling, reports
-from creditlake.sources.tables import (BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
+from creditlake.sources import application_files
+from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
                                        read_table)
 
 
@@ -89,6 +90,20 @@ def approx_unique_borrowers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_unique_borrowers(_t(spark, root, LOANS))
 
 
+# --- loading raw application files ------------------------------------------------
+
+def load_application_files(spark: SparkSession, root: str) -> DataFrame:
+    return application_files.load_application_files(_t(spark, root, APPLICATION_LINES))
+
+
+def application_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return application_files.application_line_rejects(_t(spark, root, APPLICATION_LINES))
+
+
+def application_file_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    return application_files.application_file_load_summary(_t(spark, root, APPLICATION_LINES))
+
+
 # --- profiling ----------------------------------------------------------------------
 
 def staging_profile(spark: SparkSession, root: str) -> DataFrame:
