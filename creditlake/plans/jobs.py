@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import analytics, builders, checks, profiling, reports
+from creditlake.plans import analytics, builders, checks, layout, profiling, publish, reports
+from creditlake.session import scratch_path
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
                                        read_table)
@@ -246,6 +247,27 @@ def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
                                           _t(spark, root, DEFAULT_EVENTS))
 
 
+# --- publishing ---------------------------------------------------------------------
+
+PUBLISH_DATABASE = "creditlake"
+LAYOUT_DATABASE = "creditlake_layout"
+
+
+def publish_credit_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the given tables as described tables; they are known to break some
+    constraints, so the gate reports instead of stopping the publish."""
+    return publish.publish_credit_tables(
+        spark, _t(spark, root, BORROWERS), _t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS),
+        PUBLISH_DATABASE, location=scratch_path(spark, "published"), require_valid=False)
+
+
+def clustered_layout_write(spark: SparkSession, root: str) -> DataFrame:
+    publish.ensure_database(spark, LAYOUT_DATABASE, scratch_path(spark, "layouts"))
+    tables = layout.write_clustered_tables(spark, _t(spark, root, LOANS), _t(spark, root, BORROWERS),
+                                           _t(spark, root, DEFAULT_EVENTS), LAYOUT_DATABASE)
+    return tables["loans"]
+
+
 # --- sketches -----------------------------------------------------------------------
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
