@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import analytics, builders, checks, layout, profiling, publish, reports
+from creditlake.plans import analytics, builders, checks, layout, model, profiling, publish, reports
 from creditlake.session import scratch_path
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
@@ -280,3 +280,11 @@ def loan_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_loan_amount_percent_rank(spark: SparkSession, root: str) -> DataFrame:
     loans = _t(spark, root, LOANS).select("loan_id", "loan_amnt")
     return approx_percent_rank(loans, "loan_amnt", "approx_pct")
+
+
+# --- default model ---------------------------------------------------------------------
+
+
+def default_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of default per application, fitted on even ids and checked on odd ids."""
+    return model.default_probability_model(_t(spark, root, LOAN_APPLICATIONS), model.held_out_by_odd_id())
