@@ -135,7 +135,7 @@ def loan_summary(loans: DataFrame, customers: DataFrame, defaults: DataFrame, as
     its age (to the default date for defaulted loans, else to ``as_of``).
 
     Registered as the replaceable temporary view ``view_name``; over published
-    tables :func:`creditlake.sources.publish.define_summary_view` stores the same view
+    tables :func:`creditlake.plans.publish.define_summary_view` stores the same view
     with its description.
     """
     cust = customers.select("customer_id", "person_age", "person_income", "person_home_ownership",

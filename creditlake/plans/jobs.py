@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import analytics, builders, checks, layout, model, profiling, publish, reports
+from creditlake.plans import analytics, builders, checks, layout, model, profiling, publish, rebuild, reports
 from creditlake.session import scratch_path
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
@@ -251,6 +251,7 @@ def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 PUBLISH_DATABASE = "creditlake"
 LAYOUT_DATABASE = "creditlake_layout"
+REBUILD_DATABASE = "creditlake_rebuild"
 
 
 def publish_credit_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -268,6 +269,16 @@ def clustered_layout_write(spark: SparkSession, root: str) -> DataFrame:
     return tables["loans"]
 
 
+def rebuild_credit_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Load, profile, build, validate, publish and verify from the raw application files.
+
+    Delivered files are not guaranteed to meet the declared rules, so the gate reports
+    violations in the result instead of stopping the rebuild.
+    """
+    return rebuild.rebuild_credit_dataset(spark, _t(spark, root, APPLICATION_LINES), REBUILD_DATABASE,
+                                          require_valid=False, location=scratch_path(spark, "rebuilt"))
+
+
 # --- sketches -----------------------------------------------------------------------
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)

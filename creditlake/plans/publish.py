@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from creditlake.plans.builders import SUMMARY_COMMENT, SUMMARY_VIEW
 from creditlake.plans.checks import assert_constraints, constraint_summary
 
 log = logging.getLogger(__name__)
@@ -73,12 +74,21 @@ def stored_comments(spark: SparkSession, database: str, tables=tuple(TABLE_COMME
         meta = spark.catalog.getTable(f"{database}.{table}")
         if meta.description:
             rows.append((table, None, meta.description))
-        for col in spark.catalog.listColumns(table, database):
+        for col in spark.catalog.listColumns(f"{database}.{table}"):
             if col.description:
                 rows.append((table, col.name, col.description))
     return spark.createDataFrame(rows, COMMENTS)
 
 
+def publish_tables(spark: SparkSession, customers: DataFrame, loans: DataFrame, defaults: DataFrame,
+                   database: str, location: str | None = None) -> DataFrame:
+    """Write customers, loans and defaults as described tables of ``database``, without a gate."""
+    ensure_database(spark, database, location)
+    for table, df in (("customers", customers), ("loans", loans), ("defaults", defaults)):
+        write_described_table(spark, df, database, table)
+    return stored_comments(spark, database)
+
+
 def publish_credit_tables(spark: SparkSession, customers: DataFrame, loans: DataFrame, defaults: DataFrame,
                           database: str, location: str | None = None, require_valid: bool = True) -> DataFrame:
     """Gate, then publish customers, loans and defaults as described tables of ``database``.
@@ -93,7 +103,30 @@ def publish_credit_tables(spark: SparkSession, customers: DataFrame, loans: Data
         bad = constraint_summary(customers, loans, defaults).where("violations > 0").collect()
         for r in bad:  # at most nine rows
             log.warning("publishing despite %s: %d violations", r["constraint_name"], r["violations"])
-    ensure_database(spark, database, location)
-    for table, df in (("customers", customers), ("loans", loans), ("defaults", defaults)):
-        write_described_table(spark, df, database, table)
-    return stored_comments(spark, database)
+    return publish_tables(spark, customers, loans, defaults, database, location)
+
+
+# The stored summary view over the published tables: each loan with its customer, its
+# default record if any, and the months part of its age (to the default date for a
+# defaulted loan with a record, else to today). Same rows as builders.loan_summary.
+SUMMARY_VIEW_SQL = """
+CREATE OR REPLACE VIEW `{db}`.`{view}` COMMENT {comment} AS
+SELECT l.loan_id, l.customer_id, c.person_age, c.person_income, c.person_home_ownership,
+       c.person_emp_length, c.credit_history_length, c.historical_default, c.region,
+       l.loan_amnt, l.loan_intent, l.loan_grade, l.loan_int_rate, l.loan_percent_income,
+       l.loan_status, l.origination_date, l.loan_term_months, l.monthly_payment,
+       d.default_date, d.outstanding_balance, d.recovered_amount, d.recovery_status,
+       CAST(timestampdiff(MONTH, CAST(l.origination_date AS TIMESTAMP_NTZ),
+            CASE WHEN l.loan_status = 1 AND d.default_date IS NOT NULL
+                 THEN CAST(d.default_date AS TIMESTAMP_NTZ)
+                 ELSE CAST(current_date() AS TIMESTAMP_NTZ) END) % 12 AS INT) AS loan_age_months
+FROM `{db}`.`loans` l
+JOIN `{db}`.`customers` c ON l.customer_id = c.customer_id
+LEFT JOIN `{db}`.`defaults` d ON l.loan_id = d.loan_id
+"""
+
+
+def define_summary_view(spark: SparkSession, database: str) -> DataFrame:
+    """Store the described summary view over the published tables of ``database``."""
+    spark.sql(SUMMARY_VIEW_SQL.format(db=database, view=SUMMARY_VIEW, comment=_sql_text(SUMMARY_COMMENT)))
+    return spark.table(f"{database}.{SUMMARY_VIEW}")
