@@ -34,6 +34,7 @@ from creditlake.sources import application_files
 
 log = logging.getLogger(__name__)
 
+
 def _store(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     df.write.mode("errorifexists").parquet(path)
