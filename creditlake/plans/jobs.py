@@ -39,6 +39,10 @@ def default_rate_by_intent(spark: SparkSession, root: str) -> DataFrame:
     return reports.default_rate_by_intent(_t(spark, root, LOANS))
 
 
+def default_rate_by_income_share_band(spark: SparkSession, root: str) -> DataFrame:
+    return reports.default_rate_by_income_share_band(_t(spark, root, LOANS))
+
+
 def default_rate_by_term(spark: SparkSession, root: str) -> DataFrame:
     return reports.default_rate_by_term(_t(spark, root, LOANS))
 

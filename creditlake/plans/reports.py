@@ -84,6 +84,19 @@ def default_rate_by_intent(loans: DataFrame) -> DataFrame:
     return out.withColumn("default_rate_pct", default_rate_pct(F.col("total_defaults"), F.col("loan_count")))
 
 
+def default_rate_by_income_share_band(loans: DataFrame) -> DataFrame:
+    """Loans, volume, defaults and default rate per tenth of loan-to-income ratio
+    (0.0 holds ratios in [0, 0.1), 0.1 holds [0.1, 0.2), ...); a NULL ratio is its
+    own band. The affordability view of the book: how default rates climb as the
+    loan takes a larger share of the borrower's income."""
+    band = (F.floor(F.col("loan_percent_income") * F.lit(10)).cast("decimal(6,1)") / F.lit(10)).cast("decimal(6,1)")
+    out = loans.groupBy(band.alias("income_share_band")).agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum("loan_amnt").cast("decimal(22,2)").alias("total_loan_amount"),
+        F.sum("loan_status").cast("long").alias("total_defaults"))
+    return out.withColumn("default_rate_pct", default_rate_pct(F.col("total_defaults"), F.col("loan_count")))
+
+
 def default_rate_by_term(loans: DataFrame) -> DataFrame:
     out = loans.groupBy("loan_term_months").agg(
         F.count(F.lit(1)).alias("loan_count"),
