@@ -303,3 +303,10 @@ def approx_loan_amount_percent_rank(spark: SparkSession, root: str) -> DataFrame
 def default_probability_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability of default per application, fitted on even ids and checked on odd ids."""
     return model.default_probability_model(_t(spark, root, LOAN_APPLICATIONS), model.held_out_by_odd_id())
+
+
+def default_probability_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean predicted probability against observed default share per score decile, on the
+    held-out applications (odd ids) of the default model."""
+    scored = default_probability_model(spark, root)
+    return model.calibration_by_decile(scored, model.held_out_by_odd_id())

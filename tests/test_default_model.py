@@ -97,3 +97,21 @@ def test_unlabelled_rows_not_learned(spark):
     b = mixed.orderBy("application_id").toPandas()["default_probability"].to_numpy()
     assert np.allclose(a, b)
     assert model.default_probability_model(with_unlabelled).count() == 404
+
+
+def test_calibration_by_decile_matches_brute_force(spark):
+    root = data_dir("sf0.01")
+    scored = jobs.default_probability_model(spark, root).checkpoint()
+    out = model.calibration_by_decile(scored, model.held_out_by_odd_id()).toPandas().sort_values("decile")
+    rows = scored.toPandas()
+    rows = rows[(rows["application_id"] % 2 == 1) & rows["loan_status"].isin([0, 1])]
+    assert out["rows"].sum() == len(rows)
+    assert (out["max_probability"].values[:-1] <= out["min_probability"].values[1:]).all()
+    for r in out.itertuples():
+        inside = rows[(rows["default_probability"] >= r.min_probability)
+                      & (rows["default_probability"] <= r.max_probability)]
+        assert len(inside) == r.rows
+        assert abs(inside["default_probability"].mean() - r.mean_probability) < 1e-12
+        assert abs(inside["loan_status"].mean() - r.observed_default_share) < 1e-12
+    # A useful score: the top decile defaults far more often than the bottom one.
+    assert out["observed_default_share"].iloc[-1] > 3 * out["observed_default_share"].iloc[0]
