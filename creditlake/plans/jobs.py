@@ -71,6 +71,10 @@ def loss_by_grade(spark: SparkSession, root: str) -> DataFrame:
     return reports.loss_by_grade(_t(spark, root, DEFAULT_EVENTS), _t(spark, root, LOANS))
 
 
+def expected_loss_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    return reports.expected_loss_by_grade(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
+
+
 def monthly_default_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_default_counts(_t(spark, root, DEFAULT_EVENTS))
 

@@ -206,6 +206,40 @@ def months_to_default_by_term(events: DataFrame, loans: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("_n") * F.col("_m")).cast("long").alias("record_count")))
 
 
+def expected_loss_by_grade(loans: DataFrame, events: DataFrame) -> DataFrame:
+    """Expected loss per grade: exposure × probability of default × loss given default.
+
+    Probability of default is the grade's default rate (percent, two places) and loss
+    given default the grade's net loss over outstanding balance (percent, two places),
+    over default records paired with the loan rows of their loan id, counting records
+    whose balance and recovery are both known. Exposure is the grade's total principal.
+    expected_loss = exposure × default_rate_pct × loss_given_default_pct ÷ 10 000,
+    rounded half away from zero to cents in exact decimal arithmetic; NULL when the
+    grade has no such default record. Both sides are reduced per grade (and per loan
+    id for the pairing) before any join, so one grade or loan holding a third of the
+    rows is one row in the join.
+    """
+    per_grade = loans.groupBy("loan_grade").agg(
+        F.count(F.lit(1)).alias("loan_count"),
+        F.sum("loan_amnt").cast("decimal(22,2)").alias("exposure"),
+        F.sum("loan_status").cast("long").alias("_defaults"))
+    both = F.col("outstanding_balance").isNotNull() & F.col("recovered_amount").isNotNull()
+    ev = events.groupBy("loan_id").agg(
+        F.sum(F.when(both, F.col("outstanding_balance"))).alias("_ob"),
+        F.sum(F.when(both, F.col("outstanding_balance") - F.col("recovered_amount"))).alias("_net"))
+    ln = loans.groupBy("loan_id", "loan_grade").agg(F.count(F.lit(1)).alias("_m"))
+    m = F.col("_m").cast("decimal(20,0)")
+    losses = (ev.join(ln, "loan_id", "inner").groupBy("loan_grade")
+              .agg(F.sum(F.col("_ob") * m).alias("_ob"), F.sum(F.col("_net") * m).alias("_net")))
+    g = per_grade.join(losses, per_grade["loan_grade"].eqNullSafe(losses["loan_grade"]), "left").select(
+        per_grade["loan_grade"], "loan_count", "exposure",
+        default_rate_pct(F.col("_defaults"), F.col("loan_count")).alias("default_rate_pct"),
+        ratio_pct(F.col("_net"), F.col("_ob"), 2, "decimal(9,2)").alias("loss_given_default_pct"))
+    product = F.col("exposure") * F.col("default_rate_pct") * F.col("loss_given_default_pct")
+    cents = (F.round(product, -2) / F.lit(10000)).cast("decimal(22,2)")
+    return g.withColumn("expected_loss", cents)
+
+
 def borrower_exposure(loans: DataFrame) -> DataFrame:
     return (loans.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loan_count"),
