@@ -1,0 +1,21 @@
+"""Spreading a small input over the cluster before CPU-heavy work.
+
+A table stored as a handful of small files scans into fewer partitions than there are
+cores, and every stage of a CPU-heavy job over it (parsing, model fitting passes) then
+runs on those few tasks. Large tables arrive in many splits and pass unchanged, as do
+streams, so on a big cluster this adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` itself when it already has a partition per core, else round-robin over all cores."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
