@@ -75,6 +75,10 @@ def expected_loss_by_grade(spark: SparkSession, root: str) -> DataFrame:
     return reports.expected_loss_by_grade(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
 
 
+def vintage_default_curve(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vintage_default_curve(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
+
+
 def monthly_default_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_default_counts(_t(spark, root, DEFAULT_EVENTS))
 

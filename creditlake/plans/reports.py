@@ -240,6 +240,35 @@ def expected_loss_by_grade(loans: DataFrame, events: DataFrame) -> DataFrame:
     return g.withColumn("expected_loss", cents)
 
 
+def vintage_default_curve(loans: DataFrame, events: DataFrame) -> DataFrame:
+    """Cumulative default rate by months on book for each origination year (vintage).
+
+    A loan row defaults at the whole calendar months from its origination to the first
+    default date recorded for its loan id. Per vintage and months on book: the loan
+    rows defaulting then, their running total over months on book, the vintage's loan
+    rows (with a known origination date) and the running total as a percentage of them.
+
+    Default records are reduced to one first date per loan id and loans to a count per
+    (loan id, origination date) before joining; the running window is partitioned by
+    vintage and spans only the months that occur, so it stays small whatever the data.
+    """
+    first = (events.where(F.col("default_date").isNotNull())
+             .groupBy("loan_id").agg(F.min("default_date").alias("_first")))
+    dated = loans.where(F.col("origination_date").isNotNull())
+    ln = dated.groupBy("loan_id", "origination_date").agg(F.count(F.lit(1)).alias("_m"))
+    year = F.year("origination_date").cast("int").alias("vintage_year")
+    per_month = (ln.join(first, "loan_id", "inner")
+                 .groupBy(year, whole_months_between(F.col("origination_date"), F.col("_first")).alias("months_on_book"))
+                 .agg(F.sum("_m").cast("long").alias("new_defaults")))
+    sizes = dated.groupBy(year).agg(F.count(F.lit(1)).alias("vintage_loans"))
+    w = Window.partitionBy("vintage_year").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    curve = per_month.withColumn("cumulative_defaults", F.sum("new_defaults").over(w).cast("long"))
+    return (curve.join(sizes, "vintage_year", "inner")
+            .select("vintage_year", "months_on_book", "new_defaults", "cumulative_defaults", "vintage_loans",
+                    default_rate_pct(F.col("cumulative_defaults"), F.col("vintage_loans"))
+                    .alias("cumulative_default_rate_pct")))
+
+
 def borrower_exposure(loans: DataFrame) -> DataFrame:
     return (loans.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loan_count"),
