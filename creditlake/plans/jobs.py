@@ -79,6 +79,10 @@ def vintage_default_curve(spark: SparkSession, root: str) -> DataFrame:
     return reports.vintage_default_curve(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
 
 
+def exposure_concentration_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    return reports.exposure_concentration_by_grade(_t(spark, root, LOANS))
+
+
 def monthly_default_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_default_counts(_t(spark, root, DEFAULT_EVENTS))
 

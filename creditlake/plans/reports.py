@@ -269,6 +269,31 @@ def vintage_default_curve(loans: DataFrame, events: DataFrame) -> DataFrame:
                     .alias("cumulative_default_rate_pct")))
 
 
+def exposure_concentration_by_grade(loans: DataFrame) -> DataFrame:
+    """Single-name concentration per grade: borrowers, exposure, the largest borrower's
+    exposure and share of the grade (percent, two places), and the Herfindahl index
+    (sum of squared borrower shares; 1 when one borrower holds everything).
+
+    A borrower's exposure is the sum of its non-NULL principal in the grade; borrowers
+    with a NULL id or no known principal are left out. Loans are reduced to one row per
+    (grade, borrower) first, with map-side partial sums, so a borrower holding a third of
+    the book is one row before the per-grade aggregation.
+    """
+    per_borrower = (loans.where(F.col("customer_id").isNotNull())
+                    .groupBy("loan_grade", "customer_id").agg(F.sum("loan_amnt").alias("_e"))
+                    .where(F.col("_e").isNotNull()))
+    e = F.col("_e").cast("double")
+    g = per_borrower.groupBy("loan_grade").agg(
+        F.count(F.lit(1)).alias("borrowers"),
+        F.sum("_e").cast("decimal(22,2)").alias("exposure"),
+        F.max("_e").cast("decimal(22,2)").alias("largest_exposure"),
+        F.sum(e * e).alias("_sq"))
+    total = F.col("exposure").cast("double")
+    return g.select("loan_grade", "borrowers", "exposure", "largest_exposure",
+                    ratio_pct(F.col("largest_exposure"), F.col("exposure"), 2, "decimal(9,2)").alias("largest_share_pct"),
+                    F.when(total != 0, F.col("_sq") / (total * total)).alias("herfindahl_index"))
+
+
 def borrower_exposure(loans: DataFrame) -> DataFrame:
     return (loans.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("loan_count"),
