@@ -8,15 +8,17 @@ optimal. Partitions with a gap exchange their documents and are packed again.
 
 from __future__ import annotations
 
+import base64
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,55 +27,24 @@ from creditlake.llm.staging import staged
 CAPACITY = 2048
 PIECES_PER_PARTITION = 50_000
 EXCHANGES = 3
-#: Distinct words whose ids a task remembers at a time.
-CACHED_WORDS = 500_000
+#: How the tokenizer splits text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class _WordIds(dict):
-    """Ids of " word" as little-endian 32-bit bytes, encoded when first asked for."""
-
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self[word] = _encoded(self.tokenizer, " " + word)
-        return ids
-
-
-def _encoded(tokenizer, text: str) -> bytes:
-    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
 @lru_cache(maxsize=2)
-def _word_ids(path: str) -> _WordIds:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return _WordIds(tokenizer)
+def _encoding(ranks_path: str) -> tiktoken.Encoding:
+    lines = (line.split() for line in Path(ranks_path).read_bytes().splitlines() if line)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_ids(text: str, tokenizer_path: str) -> bytes:
-    """Ids of text as little-endian 32-bit bytes.
-
-    A byte-level BPE of this kind never merges across a space that a visible character
-    follows, so words are encoded one by one and remembered. Texts with other white space
-    after a space are encoded whole.
-    """
-    if not text:
-        return b""
-    words = _word_ids(tokenizer_path)
-    if re.search(r" (\s|$)", text):
-        return _encoded(words.tokenizer, text)
-    first, *rest = text.split(" ")
-    head = _encoded(words.tokenizer, first) if first else b""
-    return head + b"".join(map(words.__getitem__, rest))
+def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
+    """The text's ids; strings that name special tokens are ordinary text, and null is empty."""
+    return np.array(_encoding(ranks_path).encode_ordinary(text or ""), "<u4")
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def document_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise docs(doc_id, text), end each document with id 0, and cut those over `capacity`.
 
     Only the first piece of a cut document may be shorter than capacity. Returns PIECE_SCHEMA;
@@ -85,7 +56,7 @@ def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = token_ids(text.as_py() or "", tokenizer_path) + b"\0\0\0\0"
+                ids = token_ids(text.as_py(), ranks_path).tobytes() + b"\0\0\0\0"
                 n, start, k = len(ids) // 4, 0, 0
                 while start < n:
                     length = (n - 1) % capacity + 1 if k == 0 else capacity
@@ -188,12 +159,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, per_partition: int
     return result.select(*columns, "sequence_id", "offset").unionByName(whole)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenise docs(doc_id, text) and pack them into sequences of at most `capacity` tokens.
 
-    tokenizer_path defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    ranks_path names a byte-level BPE vocabulary, one base64 token and its id per line; it
+    defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     Returns one row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
     Every row of docs is packed, repeated and empty ones too; an empty table gives no rows.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_pieces(staged(document_pieces(docs, path, capacity), "pieces"), capacity)
