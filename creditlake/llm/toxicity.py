@@ -10,6 +10,7 @@ a text's score; scoring looks that number up per distinct word.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -76,7 +77,7 @@ def train(texts: list[str], labels: list[int], toxic_share: float = 0.5, epochs:
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 10.0 if 1 in labels else -10.0)
     vocabulary: dict[str, int] = {}
-    word, row, weight = [], [], []
+    word, row, weight = array("q"), array("q"), array("d")
     for i, text in enumerate(texts):
         counts = Counter(words_of(text))
         total = sum(counts.values())
@@ -84,11 +85,15 @@ def train(texts: list[str], labels: list[int], toxic_share: float = 0.5, epochs:
             word.append(vocabulary.setdefault(w, len(vocabulary)))
             row.append(i)
             weight.append(n / total)
-    word, row, weight = np.array(word, np.int64), np.array(row, np.int64), np.array(weight, np.float32)
-    grams = [subword_buckets(w) for w in vocabulary]
-    sizes = np.array([len(g) for g in grams], np.int64)
-    of_word, share = np.repeat(np.arange(len(grams)), sizes), np.repeat(1 / sizes, sizes)
-    gram = np.array([b for g in grams for b in g], np.int64)
+    word, row, weight = np.array(word), np.array(row), np.array(weight)
+    grams, sizes, n_words = array("q"), array("q"), len(vocabulary)
+    for w in vocabulary:
+        buckets = subword_buckets(w)
+        grams.extend(buckets)
+        sizes.append(len(buckets))
+    gram, sizes = np.array(grams), np.array(sizes)
+    del vocabulary, grams
+    of_word, share = np.repeat(np.arange(n_words), sizes), np.repeat(1 / sizes, sizes)
     y = np.array(labels, float)
     balance = np.where(y == 1, toxic_share / (y == 1).sum(), (1 - toxic_share) / (y == 0).sum())
     frequent = _evidence(gram, of_word, word, row, y) >= MIN_EVIDENCE
@@ -103,9 +108,9 @@ def train(texts: list[str], labels: list[int], toxic_share: float = 0.5, epochs:
         table, softmax, bias = parameters
         # Averages commute with the softmax's inner product, so they are taken over its results.
         of_grams = (table @ softmax)[gram] * share
-        logit = np.bincount(row, np.bincount(of_word, of_grams, len(grams))[word] * weight, len(texts)) + bias
+        logit = np.bincount(row, np.bincount(of_word, of_grams, n_words)[word] * weight, len(texts)) + bias
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - y) * balance
-        to_word = np.bincount(word, error[row] * weight, len(grams))
+        to_word = np.bincount(word, error[row] * weight, n_words)
         to_gram = np.bincount(gram, to_word[of_word] * share, len(used))
         gradients = np.outer(to_gram, softmax), to_gram @ table, error.sum(keepdims=True)
         for k, gradient in enumerate(gradients):
