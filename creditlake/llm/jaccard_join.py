@@ -25,6 +25,8 @@ from creditlake.llm.text_hash import mixed, shingle_hashes
 
 #: Similarity in percent from which two documents are linked.
 PERCENT = 75
+#: Counters that bound the overlap of two sets from above before the sets themselves are compared.
+BINS = 256
 #: Shingles that occur in this many prefixes are ordered last, the most common at the end.
 FREQUENT = 30
 #: Document ids and shingles that are sent to every task; longer lists are shuffled or left in hash order.
@@ -52,9 +54,9 @@ def _prefix_counts(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """doc_id, n (size of the shingle set), set_key, group_key and prefix, rarest shingles first."""
+    """doc_id, n (size of the shingle set), set_key, group_key, bins (shingles by hash) and prefix, rarest shingles first."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    schema = "doc_id long, n long, set_key long, group_key long, prefix array<long>"
+    schema = "doc_id long, n long, set_key long, group_key long, bins array<int>, prefix array<long>"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = shared.value
@@ -65,6 +67,7 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
                 for text in part.column(1):
                     shingles = shingle_hashes(text.as_py())
                     n = len(shingles)
+                    bins = np.bincount(shingles & (BINS - 1), minlength=BINS).astype(np.int32)
                     key = int(mixed(shingles.view(np.uint64)).sum().view(np.int64)) if n else 0
                     if n and len(common):
                         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -72,12 +75,13 @@ def _prefixes(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataF
                         shingles = shingles[np.argsort(weight, kind="stable")]
                     prefix = shingles[: _prefix_length(n) if n else 0]
                     group = int((mixed(prefix.view(np.uint64)).sum() * np.uint64(31) + np.uint64(n)).view(np.int64)) if n else 0
-                    out.append((n, key, group, prefix))
-                n, key, group, prefix = zip(*out, strict=True)
+                    out.append((n, key, group, bins, prefix))
+                n, key, group, bins, prefix = zip(*out, strict=True)
                 offsets = np.concatenate([[0], np.cumsum([len(p) for p in prefix])]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(prefix)))
-                columns = [part.column(0), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(group, pa.int64()), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set_key", "group_key", "prefix"])
+                columns = [part.column(0), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(group, pa.int64())]
+                columns += [pa.array(bins, pa.list_(pa.int32())), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "set_key", "group_key", "bins", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, schema)
 
@@ -102,9 +106,15 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs(a, b) whose whole sets reach the similarity."""
-    pairs = staged(pairs, "pairs")
+def _verified(pairs: DataFrame, docs: DataFrame, prefixed: DataFrame) -> DataFrame:
+    """The pairs(a, b) whose whole sets reach the similarity.
+
+    Two sets share at most the smaller count of each bin, which rules most pairs out.
+    """
+    counts = lambda s: prefixed.select(F.col("doc_id").alias(s), F.col("bins").alias(f"bins_{s}"), F.col("n").alias(f"n_{s}"))
+    most = F.aggregate(F.zip_with("bins_a", "bins_b", F.least), F.lit(0), lambda total, n: total + n)
+    near = most * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    pairs = staged(pairs.join(counts("a"), "a").join(counts("b"), "b").where(near).select("a", "b"), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = staged(_sets(docs, ids), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
@@ -145,7 +155,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     to_pivot = to_pivot.select("leader", F.col("pivot.leader").alias("b")).distinct()
     pairs = members.join(to_pivot, "leader").select(F.col("id").alias("a"), "b")
     pairs = pairs.unionByName(members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")))
-    links = staged(_verified(pairs, docs), "links")
+    links = staged(_verified(pairs, docs, prefixed), "links")
     found = staged(connected_components(links), "found")
 
     # What is left: members of group pairs that are not yet in one component.
@@ -163,7 +173,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of = lambda s: placed.select(F.col("leader").alias(f"leader_{s}"), F.col("id").alias(s), F.col("component").alias(f"c_{s}"))
     rest = group_pairs.unionByName(within).join(of("x"), "leader_x").join(of("y"), "leader_y")
     rest = rest.where("c_x <> c_y and (leader_x <> leader_y or x < y)").select(F.col("x").alias("a"), F.col("y").alias("b"))
-    links = links.unionByName(_verified(rest, docs))
+    links = links.unionByName(_verified(rest, docs, prefixed))
     components = connected_components(links).select(F.col("node").alias("id"), "component")
 
     named = members.join(components, "id", "left").select("id", F.coalesce("component", "id").alias("component_id"))
