@@ -112,7 +112,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, prefixed: DataFrame) -> DataFra
     Two sets share at most the smaller count of each bin, which rules most pairs out.
     """
     counts = lambda s: prefixed.select(F.col("doc_id").alias(s), F.col("bins").alias(f"bins_{s}"), F.col("n").alias(f"n_{s}"))
-    most = F.aggregate(F.zip_with("bins_a", "bins_b", F.least), F.lit(0), lambda total, n: total + n)
+    most = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     near = most * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b"))
     pairs = staged(pairs.join(counts("a"), "a").join(counts("b"), "b").where(near).select("a", "b"), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
