@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlake.llm.staging import staged
+
 #: Masks over neighbouring words; "0" positions are ignored.
 MASKS = ("11101011", "1101100111", "111111")
 #: Words compared around a hit, and how many of them have to agree.
 WINDOW, MIN_SHARE = 13, 0.75
-#: Benchmark hashes that are sent to every task; with more, both sides are shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
+#: Rows that are sent to every task; longer tables are shuffled.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -25,22 +27,30 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seed_hash(words: Column, start: Column, number: int, mask: str) -> Column:
-    """Hash of the marked words from start on; null where the mask reaches over the end."""
-    marked = [F.get(words, start + i) for i, bit in enumerate(mask) if bit == "1"]
-    return F.when(start + len(mask) <= F.size(words), F.xxhash64(F.lit(number), *marked))
+def _seeds(texts: DataFrame, keep: str) -> DataFrame:
+    """One row per mask and place where it fits: keep, at, seed. The texts themselves are left behind."""
+
+    def hashes(at: Column) -> Column:
+        words = lambda mask: [F.get("words", at + i) for i, bit in enumerate(mask) if bit == "1"]
+        fits = lambda mask: at + len(mask) <= F.size("words")
+        return F.array(*(F.when(fits(mask), F.xxhash64(F.lit(k), *words(mask))) for k, mask in enumerate(MASKS)))
 
+    places = F.sequence(F.lit(0), F.size("words") - 1)
+    seeds = texts.where(F.size("words") > 0).select(keep, F.flatten(F.transform(places, hashes)).alias("seeds"))
+    rows = seeds.select(keep, F.posexplode("seeds").alias("_k", "seed")).where("seed is not null")
+    return rows.select(keep, F.floor(F.col("_k") / len(MASKS)).cast("int").alias("at"), "seed")
 
-def _seeds(texts: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per mask and position where it fits: keep, words, at, seed."""
-    placed = texts.select(*keep, "words", F.posexplode("words").alias("at", "_word")).drop("_word")
-    hashes = F.array(*(_seed_hash(F.col("words"), F.col("at"), i, mask) for i, mask in enumerate(MASKS)))
-    return placed.select(*keep, "words", "at", F.explode(hashes).alias("seed")).where("seed is not null")
 
+def _agreement(hit: Column) -> Column:
+    """For each word of a hit's item, 1 if the document has it in the aligned place, else 0."""
+    own = lambda at: F.when(at >= 0, F.get("words", at))
+    agree = F.transform(hit["words"], lambda word, i: F.coalesce((own(hit["shift"] + i) == word).cast("int"), F.lit(0)))
+    return F.struct(hit["item_id"].alias("item_id"), agree.alias("agree"))
 
-def _around(words: Column, at: Column, reach: int) -> Column:
-    """`words` from at - reach to at + reach + 1, null beyond the ends."""
-    return F.transform(F.sequence(at - reach, at + reach), lambda i: F.when(i >= 0, F.get(words, i)))
+
+def _small(df: DataFrame) -> DataFrame:
+    """df, marked for broadcast if it is short enough."""
+    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
@@ -52,24 +62,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     words than the shortest mask match nothing, as do null and empty texts. Repeated rows of
     an id count as one text each and are reported once. Extra columns are ignored.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
-    seeds = _seeds(items, ["item_id"]).select(
-        "seed",
-        "item_id",
-        F.least(F.size("words"), F.lit(window)).alias("_n"),
-        _around(F.col("words"), F.col("at"), window).alias("_item"),
-    )
-    seeds = seeds.dropDuplicates(["seed", "_item"])
-    if seeds.count() <= MAX_BROADCAST_ROWS:
-        seeds = F.broadcast(seeds)
+    items = benchmark.select(F.col("item_id"), word_hashes(F.col("text")).alias("words"))
+    seeds = staged(_seeds(items, "item_id").distinct(), "seeds")
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    hits = _seeds(texts, ["doc_id"]).join(seeds, "seed").select("doc_id", "item_id", "_n", "_item", _around(F.col("words"), F.col("at"), window).alias("_doc"))
-    agree = F.transform(F.arrays_zip("_doc", "_item"), lambda p: F.coalesce((p["_doc"] == p["_item"]).cast("int"), F.lit(0)))
-    starts = F.sequence(F.lit(0), F.lit(2 * window + 1) - F.col("_n"))
-    best = F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice("_agree", s + 1, F.col("_n")), F.lit(0), lambda a, b: a + b)))
+    known = seeds.withColumnRenamed("at", "item_at")
+    hits = _seeds(texts, "doc_id").join(_small(known), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+
+    # Only texts with hits are read again, each with the alignments to compare.
+    aligned = hits.join(_small(items), "item_id").select("doc_id", F.struct("item_id", "shift", "words").alias("hit"))
+    aligned = staged(aligned.groupBy("doc_id").agg(F.collect_list("hit").alias("hits")), "aligned")
+    compared = texts.join(_small(aligned), "doc_id").select("doc_id", F.explode(F.transform("hits", _agreement)).alias("hit")).select("doc_id", "hit.*")
+    n = F.least(F.size("agree"), F.lit(window))
+    starts = F.sequence(F.lit(1), F.size("agree") - n + 1)
+    best = F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice("agree", s, n), F.lit(0), lambda a, b: a + b)))
     return (
-        hits.select("doc_id", "item_id", "_n", agree.alias("_agree"))
-        .select("doc_id", "item_id", "_n", best.alias("_matched"))
+        compared.select("doc_id", "item_id", n.alias("_n"), best.alias("_matched"))
         .where(F.col("_matched") >= F.ceil(F.col("_n") * min_share))
         .groupBy("doc_id", "item_id")
         .agg(F.max("_matched").alias("matched_words"), F.max("_n").alias("compared_words"))
