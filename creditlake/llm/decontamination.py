@@ -37,7 +37,8 @@ def _seeds(texts: DataFrame, keep: str) -> DataFrame:
 
     places = F.sequence(F.lit(0), F.size("words") - 1)
     seeds = texts.where(F.size("words") > 0).select(keep, F.flatten(F.transform(places, hashes)).alias("seeds"))
-    rows = seeds.select(keep, F.posexplode("seeds").alias("_k", "seed")).where("seed is not null")
+    # An inner explode would infer a filter on the array and so compute it once per word.
+    rows = seeds.select(keep, F.posexplode_outer("seeds").alias("_k", "seed")).where("seed is not null")
     return rows.select(keep, F.floor(F.col("_k") / len(MASKS)).cast("int").alias("at"), "seed")
 
 
@@ -71,7 +72,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     # Only texts with hits are read again, each with the alignments to compare.
     aligned = hits.join(_small(items), "item_id").select("doc_id", F.struct("item_id", "shift", "words").alias("hit"))
     aligned = staged(aligned.groupBy("doc_id").agg(F.collect_list("hit").alias("hits")), "aligned")
-    compared = texts.join(_small(aligned), "doc_id").select("doc_id", F.explode(F.transform("hits", _agreement)).alias("hit")).select("doc_id", "hit.*")
+    compared = texts.join(_small(aligned), "doc_id").select("doc_id", F.explode_outer(F.transform("hits", _agreement)).alias("hit")).select("doc_id", "hit.*")
     n = F.least(F.size("agree"), F.lit(window))
     starts = F.sequence(F.lit(1), F.size("agree") - n + 1)
     best = F.array_max(F.transform(starts, lambda s: F.aggregate(F.slice("agree", s, n), F.lit(0), lambda a, b: a + b)))
