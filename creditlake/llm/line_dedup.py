@@ -32,7 +32,7 @@ def _small(df: DataFrame) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """doc_id, line_no (from 0), line without outer spaces and key, its hash; empty lines are left out."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
@@ -84,7 +84,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ranks = staged(_word_counts(docs), "word-ranks")
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    tokens = _with_tokens(_lines(docs), ranks).select("key", "doc_id", "line_no", size.alias("n"), F.posexplode(prefix).alias("at", "token"))
+    tokens = _with_tokens(_lines(docs), ranks).select("key", "doc_id", "line_no", size.alias("n"), F.posexplode_outer(prefix).alias("at", "token"))
     same = Window.partitionBy("token")
     first = F.min(F.struct("doc_id", "line_no", "key", "n")).over(same)
     met = tokens.withColumns({"first": first, "lo": F.min("key").over(same), "hi": F.max("key").over(same)})
