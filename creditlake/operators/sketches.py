@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditlake.operators.cumulative import _step
 
 
-def approx_distinct(col: str, rsd: float = 0.004) -> Column:
-    """HyperLogLog++ distinct count (about 0.4% standard error; near exact when small)."""
-    return F.approx_count_distinct(col, rsd)
-
-
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
-    """One row per probability with a value present in the data (rank error ≤ 1/accuracy)."""
+    """One row per probability with a value present in the data (rank error ≤ 1/accuracy), or NULL without values."""
     q = df.agg(F.percentile_approx(col, list(probs), accuracy).alias("_q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("probability"), F.col("_q").alias("value"))
-    return q.select(F.explode(pairs).alias("_p")).select(
-        F.col("_p.probability").alias("probability"), F.col("_p.value").alias(col))
+    places = F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_at", "probability")
+    return q.select("_q", places).select("probability", F.get("_q", F.col("_at")).alias(col))
 
 
 def approx_percent_rank(df: DataFrame, col: str, out_col: str = "approx_pct", grid: int = 1000) -> DataFrame:

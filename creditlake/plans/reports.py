@@ -318,7 +318,8 @@ def top_borrowers_by_exposure(loans: DataFrame, top: int = 100) -> DataFrame:
     return best.select(F.row_number().over(w).alias("exposure_rank"), "customer_id", "total_amount", "loan_count")
 
 
-def approx_unique_borrowers(loans: DataFrame, rsd: float = 0.004) -> DataFrame:
+def approx_unique_borrowers(loans: DataFrame, log2_slots: int = 15) -> DataFrame:
+    """Loans and estimated distinct customers per grade; 2**15 slots keep the standard error near 0.6%."""
     return loans.groupBy("loan_grade").agg(
         F.count(F.lit(1)).alias("loan_count"),
-        F.approx_count_distinct("customer_id", rsd).cast("long").alias("approx_unique_customers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log2_slots)).cast("long").alias("approx_unique_customers"))

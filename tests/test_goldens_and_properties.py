@@ -12,47 +12,54 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditlake.functions.dates import add_calendar_months, months_part, whole_months_between
+from creditlake.operators.sketches import approx_quantiles
 from creditlake.plans import analytics, checks, jobs
+from creditlake.plans.reports import approx_unique_borrowers
 from tests.conftest import data_dir
 
 # --- worked examples of the window analytics --------------------------------------------
 
 
-def test_salary_examples(spark):
-    # Made-up employees: two share a salary.
-    emp = spark.createDataFrame([("A", 100000), ("B", 90000), ("C", 90000), ("D", 80000)],
+def test_salary_order_with_a_tie_and_a_missing_salary(spark):
+    emp = spark.createDataFrame([("ida", 52000), ("olu", 61000), ("jan", 52000), ("kim", None), ("bo", 47000)],
                                 "employee string, salary int")
     rn = {r["employee"]: r["row_num"] for r in analytics.salary_row_number(emp).collect()}
     rk = {r["employee"]: r["rank"] for r in analytics.salary_rank(emp).collect()}
-    assert rn == {"A": 1, "B": 2, "C": 3, "D": 4}
-    assert rk == {"A": 1, "B": 2, "C": 2, "D": 4}
+    assert rn == {"kim": 1, "olu": 2, "ida": 3, "jan": 4, "bo": 5}
+    assert rk == {"kim": 1, "olu": 2, "ida": 3, "jan": 3, "bo": 5}
 
 
-def test_region_examples(spark):
-    # Made-up customers in two regions.
-    cust = spark.createDataFrame(
-        [("West", 1, Decimal("50000")), ("West", 2, Decimal("80000")), ("East", 3, Decimal("60000")),
-         ("East", 4, Decimal("40000"))], "region string, customer_id bigint, person_income decimal(12,2)")
+def test_quantiles_of_loans_without_amounts(spark):
+    loans = spark.createDataFrame([(7, None), (8, None)], "loan_id bigint, loan_amnt decimal(12,2)")
+    assert [tuple(r) for r in approx_quantiles(loans, "loan_amnt", [0.1, 0.9]).collect()] == [(0.1, None), (0.9, None)]
+
+
+def test_estimated_borrowers_are_within_two_percent(spark):
+    loans = spark.range(60_000).selectExpr("if(id % 3 = 0, 'A', 'B') loan_grade", "id div 6 * 7 customer_id")
+    assert all(abs(r["approx_unique_customers"] - 10_000) <= 200 for r in approx_unique_borrowers(loans).collect())
+
+
+def test_region_totals_and_ranks_with_a_tie(spark):
+    rows = [("Midwest", 5, 31000), ("Midwest", 6, 47500), ("Midwest", 8, 47500), ("Southeast", 7, 22000)]
+    cust = spark.createDataFrame([(r, i, Decimal(v)) for r, i, v in rows],
+                                 "region string, customer_id bigint, person_income decimal(12,2)")
     totals = {r["customer_id"]: r["region_total_income"] for r in analytics.region_income_total(cust).collect()}
     ranks = {r["customer_id"]: r["region_income_rank"] for r in analytics.region_income_rank(cust).collect()}
-    assert totals == {1: Decimal("130000.00"), 2: Decimal("130000.00"), 3: Decimal("100000.00"),
-                      4: Decimal("100000.00")}
-    assert ranks == {1: 2, 2: 1, 3: 1, 4: 2}
+    assert totals == {5: 126000, 6: 126000, 8: 126000, 7: 22000}
+    assert ranks == {5: 3, 6: 1, 8: 1, 7: 1}
 
 
-def test_loan_examples(spark):
-    # Made-up loans 101..104.
-    loans = spark.createDataFrame([(101, Decimal("5000")), (102, Decimal("6000")), (103, Decimal("8000")),
-                                   (104, Decimal("4000"))], "loan_id bigint, loan_amnt decimal(12,2)")
+def test_loans_with_a_gap_in_ids_and_equal_amounts(spark):
+    rows = [(3, Decimal("750")), (11, Decimal("1200")), (12, Decimal("750")), (40, Decimal("2100")), (41, Decimal("300"))]
+    loans = spark.createDataFrame(rows, "loan_id bigint, loan_amnt decimal(12,2)")
     running = {r["loan_id"]: r["running_total"] for r in analytics.loan_running_total(loans).collect()}
     previous = {r["loan_id"]: r["previous_loan"] for r in analytics.previous_loan_amount(loans).collect()}
     moving = {r["loan_id"]: r["moving_avg"] for r in analytics.loan_amount_moving_average(loans).collect()}
     pct = {r["loan_id"]: r["pct"] for r in analytics.loan_amount_percent_rank(loans).collect()}
-    assert running == {101: Decimal("5000.00"), 102: Decimal("11000.00"), 103: Decimal("19000.00"),
-                       104: Decimal("23000.00")}
-    assert previous == {101: None, 102: Decimal("5000.00"), 103: Decimal("6000.00"), 104: Decimal("8000.00")}
-    assert moving == pytest.approx({101: 5000.0, 102: 5500.0, 103: 19000 / 3, 104: 6000.0})
-    assert pct == pytest.approx({101: 1 / 3, 102: 2 / 3, 103: 1.0, 104: 0.0})
+    assert moving == pytest.approx({3: 750.0, 11: 975.0, 12: 900.0, 40: 1350.0, 41: 1050.0})
+    assert running == {3: 750, 11: 1950, 12: 2700, 40: 4800, 41: 5100}
+    assert previous == {3: None, 11: 750, 12: 1200, 40: 750, 41: 2100}
+    assert pct == pytest.approx({3: 0.25, 11: 0.75, 12: 0.25, 40: 1.0, 41: 0.0})
 
 
 # --- planted violations -----------------------------------------------------------------
