@@ -56,7 +56,8 @@ class ToxicityModel:
     bias: float
 
     def word_weight(self, word: str) -> float:
-        return float(self.gram_weight[subword_buckets(word)].mean())
+        weights, buckets = memoryview(self.gram_weight), subword_buckets(word)
+        return sum(map(weights.__getitem__, buckets)) / len(buckets)
 
 
 def _evidence(gram: np.ndarray, of_word: np.ndarray, word: np.ndarray, row: np.ndarray, y: np.ndarray) -> np.ndarray:
