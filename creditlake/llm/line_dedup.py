@@ -1,13 +1,16 @@
 """Remove lines that repeat an earlier line, exactly or nearly, over a whole corpus.
 
-A line's tokens are its distinct five-word shingles, ordered by how common their first word
-is, rare ones first. Two lines with a Jaccard similarity of 0.75 share a token among the
-first quarter of each (the prefix), so only lines that meet on a prefix token are compared;
-length and position bounds drop most of those, and the rest are verified on all tokens.
-
-Each line is first compared with the earliest line that it meets, which settles nearly all
-copies; only lines that this leaves open are compared with every line they meet. All of it
-is DataFrame expressions.
+A line's tokens are its distinct five-word shingles. Two lines with a Jaccard similarity of
+0.75 share a token among the first quarter of each (the prefix), whatever order all lines
+follow. Copies count as one line, and the others are found in two steps:
+
+1. Tokens are in hash order. Lines that share no prefix token with another are done; each of
+   the rest is compared with the earliest line that it meets, which settles nearly all repeats.
+2. Among the lines that met others, tokens are ordered by rarity. Lines that are still open
+   are compared with every earlier line that they share a prefix token with, unless lengths
+   and positions rule the pair out.
+
+All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -19,10 +22,8 @@ from creditlake.llm.staging import staged
 
 PERCENT = 75
 SHINGLE_WORDS = 5
-#: Counters of the word frequencies; words share them by hash, which changes the order but no result.
-COUNTERS = 1 << 16
 #: Rows that are sent to every task; longer lists are shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -31,48 +32,53 @@ def _small(df: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0), line without outer spaces and key, its hash; empty lines are left out."""
+    """key (a hash of the line), place (doc_id, line_no from 0) and line without outer spaces; empty lines are left out."""
     lines = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.withColumn("line", F.trim("line")).where("line <> ''").withColumn("key", F.xxhash64("line"))
+    lines = lines.withColumn("line", F.trim("line")).where("line <> ''")
+    return lines.select(F.xxhash64("line").alias("key"), F.struct("doc_id", "line_no").alias("place"), "line")
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """One row with an array of COUNTERS word frequencies."""
-    words = docs.select(F.explode(F.split("text", "[ \n]")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("slot")).count()
-    ranked = counts.select("slot", F.least(F.floor(F.log2(F.col("count")) * 8), F.lit(1023)).alias("rank"))
-    filled = counts.sparkSession.range(COUNTERS).withColumnRenamed("id", "slot").join(ranked, "slot", "left")
-    pairs = filled.agg(F.sort_array(F.collect_list(F.struct("slot", F.coalesce("rank", F.lit(0)).alias("rank")))).alias("pairs"))
-    return pairs.select(F.col("pairs.rank").alias("ranks"))
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Replace `line` by `tokens`, its distinct shingle hashes in ascending order."""
+    following = lambda at: (F.get("words", at + k) for k in range(1, SHINGLE_WORDS))
+    first_words = F.slice("words", 1, F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
+    tokens = F.transform(first_words, lambda word, at: F.xxhash64(word, *following(at)))
+    return lines.withColumn("words", F.split("line", " ")).withColumn("tokens", F.sort_array(F.array_distinct(tokens))).drop("line", "words")
 
 
-def _with_tokens(lines: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add `tokens`: ascending distinct shingle hashes whose upper bits rank the first word's frequency."""
-    hashed = lines.withColumn("words", F.transform(F.split("line", " "), lambda w: F.xxhash64(w))).drop("line")
-    hashed = hashed.join(F.broadcast(ranks))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
-    tokens = F.transform(starts, _token)
-    return hashed.withColumn("tokens", F.sort_array(F.array_distinct(tokens))).drop("words", "ranks")
+def _prefix_length(n: Column) -> Column:
+    return n - F.ceil(n * PERCENT / 100).cast("int") + 1
 
 
-def _token(start: Column) -> Column:
-    rank = F.get("ranks", F.pmod(F.get("words", start), F.lit(COUNTERS)).cast("int"))
-    shingle = F.xxhash64(*(F.get("words", start + k) for k in range(SHINGLE_WORDS)))
-    return F.shiftleft(rank, 53).bitwiseOR(F.shiftrightunsigned(shingle, 11))
+def _similar_sizes(n: Column, other: Column) -> Column:
+    return 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The pairs(key, other) of line keys whose whole token sets reach the similarity."""
-    pairs = staged(pairs, "line-pairs")
-    keys = _small(pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct())
-    lines = _lines(docs).join(keys, "key", "left_semi").select("key", "line").dropDuplicates(["key"])
-    sets = staged(_with_tokens(lines, ranks), "line-sets")
-    joined = pairs.join(sets, "key").join(sets.select(F.col("key").alias("other"), F.col("tokens").alias("_other")), "other")
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The keys of pairs(key, other) whose whole token sets reach the similarity."""
+    others = sets.select(F.col("key").alias("other"), F.col("tokens").alias("_other"))
+    joined = pairs.join(sets.select("key", "tokens"), "key").join(others, "other")
     common = F.size(F.array_intersect("tokens", "_other"))
     united = F.size("tokens") + F.size("_other") - common
     return joined.where(100 * common >= PERCENT * united).select("key").distinct()
 
 
+def _pairs_by_rarity(sets: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pairs (key, other) of a line that is not settled and an earlier one that may be similar."""
+    tokens = sets.select("key", "place", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    common = staged(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1"), "common-tokens")
+    # Tokens of one line only come first in the order but join nothing, so they are just counted.
+    ordered = tokens.join(_small(common), "token").groupBy("key", "place", "n").agg(F.sort_array(F.collect_list(F.struct("lines", "token"))).alias("shared"))
+    m = F.size("shared")
+    prefix = F.slice("shared", 1, F.greatest(_prefix_length(F.col("n")) - F.col("n") + m, F.lit(0)))
+    entries = staged(ordered.select("key", "place", "n", m.alias("m"), F.posexplode(prefix).alias("at", "_t")).withColumn("token", F.col("_t.token")).drop("_t"), "entries")
+    other = entries.select("token", *(F.col(c).alias(f"{c}_o") for c in ("key", "place", "n", "m", "at")))
+    most = F.least("at", "at_o") + F.least(F.col("m") - F.col("at"), F.col("m_o") - F.col("at_o"))
+    possible = _similar_sizes(F.col("n"), F.col("n_o")) & (most * (100 + PERCENT) >= PERCENT * (F.col("n") + F.col("n_o")))
+    met = entries.join(settled, "key", "left_anti").join(other, "token").where((F.col("place_o") < F.col("place")) & possible)
+    return met.select("key", F.col("key_o").alias("other")).distinct()
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of docs(doc_id, text) that repeat an earlier one: doc_id, line_no (from 0), exact.
 
@@ -81,33 +87,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     repeat nothing. A null doc_id comes before all others; rows that share a doc_id are one
     document whose lines with equal numbers stand or fall together. Extra columns are ignored.
     """
-    ranks = staged(_word_counts(docs), "word-ranks")
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    tokens = _with_tokens(_lines(docs), ranks).select("key", "doc_id", "line_no", size.alias("n"), F.posexplode_outer(prefix).alias("at", "token"))
-    same = Window.partitionBy("token")
-    first = F.min(F.struct("doc_id", "line_no", "key", "n")).over(same)
-    met = tokens.withColumns({"first": first, "lo": F.min("key").over(same), "hi": F.max("key").over(same)})
-    met = staged(met.where("lo <> hi").drop("lo", "hi"), "met")
-
-    close = lambda n, other: 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
-    with_first = met.where((F.col("first.key") != F.col("key")) & close(F.col("n"), F.col("first.n")))
-    near = staged(_similar(with_first.select("key", F.col("first.key").alias("other")).distinct(), docs, ranks), "near")
-
-    entries = met.groupBy("token", "key").agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.first("n").alias("n"), F.first("at").alias("at"))
-    left = entries.join(near, "key", "left_anti")
-    other = entries.select("token", *(F.col(c).alias(f"{c}_o") for c in ("key", "place", "n", "at")))
-    possible = F.least("at", "at_o") + F.least(F.col("n") - F.col("at"), F.col("n_o") - F.col("at_o"))
-    open_ = (F.col("place_o") < F.col("place")) & close(F.col("n"), F.col("n_o"))
-    open_ &= possible * (100 + PERCENT) >= PERCENT * (F.col("n") + F.col("n_o"))
-    pairs = left.join(other, "token").where((F.col("key") != F.col("key_o")) & open_).select("key", F.col("key_o").alias("other")).distinct()
-    near = near.unionByName(_similar(pairs, docs, ranks)).withColumn("near", F.lit(True))
-
-    lines = _lines(docs).select("key", "doc_id", "line_no")
-    repeats = lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
-    known = repeats.join(near, "key", "left").where("n > 1 or near").select("key", "first", "near")
-    exact = ~F.struct("doc_id", "line_no").eqNullSafe(F.col("first"))
-    return lines.join(_small(staged(known, "repeats")), "key").where(exact | F.col("near")).select("doc_id", "line_no", exact.alias("exact"))
+    lines = _lines(docs)
+    copied = lines.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copied = staged(copied.select("key", "first"), "copied-lines")
+    distinct = lines.join(_small(copied), "key", "left").where("first is null or place <=> first").drop("first")
+
+    size, same = F.size("tokens"), Window.partitionBy("token")
+    tokens = _with_tokens(distinct).select("key", "place", size.alias("n"), F.explode_outer(F.slice("tokens", 1, _prefix_length(size))).alias("token"))
+    met = tokens.withColumns({"first": F.min(F.struct("place", "key", "n")).over(same), "lines": F.count(F.lit(1)).over(same)}).where("lines > 1")
+    met = staged(met.select("key", F.col("first.key").alias("other"), _similar_sizes(F.col("n"), F.col("first.n")).alias("close")).distinct(), "met")
+
+    live = distinct.join(_small(met.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
+    sets = staged(_with_tokens(live), "line-sets")
+    near = staged(_similar(met.where("close and key <> other"), sets), "near")
+    near = near.unionByName(_similar(staged(_pairs_by_rarity(sets, near), "line-pairs"), sets))
+
+    known = staged(copied.join(near.withColumn("near", F.lit(True)), "key", "full"), "repeats")
+    exact = F.col("first").isNotNull() & ~F.col("place").eqNullSafe(F.col("first"))
+    return lines.join(_small(known), "key").where(exact | F.col("near")).select("place.doc_id", "place.line_no", exact.alias("exact"))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
