@@ -3,9 +3,9 @@
 Identical rows cannot be told apart by content, yet seeded draws must differ
 between copies and must not depend on partitioning. Rows are therefore counted per
 distinct content (map-side partial aggregation collapses even a copy group holding
-a third of the table) and re-expanded with an occurrence number 1..n. Groups larger
-than ``chunk`` are first cut into chunks that are spread over tasks, so no task
-generates more than ``chunk`` copies of one row.
+a third of the table) and re-expanded with an occurrence number 1..n. Every group is
+cut into chunks of ``chunk`` copies that are spread over tasks, so a large group is
+expanded by many tasks.
 """
 
 from __future__ import annotations
@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 def with_occurrence(df: DataFrame, occ_col: str = "_occ", chunk: int = 100_000) -> DataFrame:
     """The rows of ``df`` (as a multiset) with ``occ_col`` numbering copies 1..n."""
     cols = df.columns
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    small = (g.where(F.col("_copies") <= chunk)
-             .select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias(occ_col)))
-    big = (g.where(F.col("_copies") > chunk)
-           .select(*cols, "_copies",
-                   F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))).alias("_chunk"))
-           .repartition("_chunk", *cols)
-           .select(*cols, F.explode(F.sequence(F.col("_chunk") * chunk + 1,
-                                               F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))).alias(occ_col)))
-    return small.unionByName(big)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))
+    dealt = counted.select(*cols, "_copies", F.explode(chunks).alias("_chunk")).repartition("_chunk", *cols)
+    numbers = F.sequence(F.col("_chunk") * chunk + 1, F.least(F.col("_copies"), (F.col("_chunk") + 1) * chunk))
+    return dealt.select(*cols, F.explode(numbers).alias(occ_col))

@@ -9,9 +9,11 @@ single writer, and each task writes a few sorted files.
 
 Tables are written as managed tables of a database; a rerun replaces the earlier
 layout. Reading back selects the original column order, since catalog tables list
-partition columns last. Spark stores a NULL partition value as the default partition
-and reads it back as NULL; an empty string in a partition column would come back as
-NULL too, a limit of directory partitioning.
+partition columns last.
+
+Directory names cannot tell an empty text from NULL, so directories are named by a copy
+of each partition column, ``<column>_key``, that holds the value after a ``v``; the column
+itself stays in the files and comes back exactly. Filters on the copy prune directories.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,9 @@ DEFAULTS_LAYOUT = Layout("defaults_clustered", ("recovery_status",), ("default_d
 
 def write_layout(df: DataFrame, database: str, layout: Layout) -> None:
     keys = [*layout.partition_by, *layout.sort_by]
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").format("parquet").partitionBy(*layout.partition_by)
+    copies = {f"{c}_key": F.concat(F.lit("v"), F.col(c).cast("string")) for c in layout.partition_by}
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(copies)
+     .write.mode("overwrite").format("parquet").partitionBy(*copies)
      .saveAsTable(f"{database}.{layout.table}"))
 
 

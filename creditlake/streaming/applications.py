@@ -107,7 +107,6 @@ def stream_application_profile(spark: SparkSession, source_dir: str, profile_dir
 
 def current_profile(spark: SparkSession, profile_dir: str) -> DataFrame:
     """The profile written by the most recent trigger."""
-    with_batch = T.StructType(list(PROFILE.fields) + [T.StructField("batch_id", T.LongType())])
-    snapshots = spark.read.schema(with_batch).parquet(profile_dir)
-    last = snapshots.agg(F.max("batch_id").alias("batch_id"))
-    return snapshots.join(last, "batch_id").select(*PROFILE.fieldNames())
+    snapshots = spark.read.schema(PROFILE).parquet(profile_dir)
+    written = F.col("_metadata.file_modification_time")
+    return snapshots.orderBy(written.desc(), F.desc("total_records")).limit(1).select(*PROFILE.fieldNames())

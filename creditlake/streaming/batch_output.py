@@ -1,12 +1,11 @@
 """Exactly-once output of micro-batches written by ``foreachBatch``.
 
-Each micro-batch writes into its own folder ``<table>/batch_id=<n>``. Spark's commit
-protocol leaves a ``_SUCCESS`` marker only when the whole write committed, so after a
-restart a batch whose folder is already committed is skipped and a batch cut short is
-written again in full, replacing only the partial output of that same batch. Together
-with the stream's checkpoint (which records the source offsets of every planned batch)
-no batch is lost or applied twice. Readers read the table folder as one Parquet table
-whose ``batch_id`` partition column they drop.
+Each micro-batch writes into its own folder ``<table>/batch=<stream id>-<n>``. After a
+crash the stream repeats its last batch from the same source offsets; that batch replaces
+its own folder, so nothing is lost or applied twice. A stream's id is kept in its
+checkpoint: one with a new checkpoint numbers its batches from 0 again but has a new id,
+and so adds to the table. Readers read the table folder as one Parquet table whose
+``batch`` partition column they drop.
 """
 
 from __future__ import annotations
@@ -22,22 +21,18 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return _exists(spark, f"{folder}/_SUCCESS")
-
-
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows into its own folder of the table, once."""
-    folder = f"{table_dir.rstrip('/')}/batch_id={batch_id}"
-    if _committed(df.sparkSession, folder):
-        return
-    df.write.mode("overwrite").parquet(folder)
+    """Write one micro-batch's rows into its own folder of the table; called inside ``foreachBatch``."""
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("write_batch needs a running stream")
+    df.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={stream}-{batch_id}")
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """All committed batches of a table written by :func:`write_batch`."""
+    """All batches of a table written by :func:`write_batch`."""
     names = [f.name for f in schema.fields]
     if not _exists(spark, table_dir):
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
     return spark.read.schema(with_batch).parquet(table_dir).select(*names)

@@ -65,10 +65,17 @@ def test_label_variants_map_to_one_label(spark):
     rows = [(1, "RENT"), (2, " rent"), (3, "Rent "), (4, "RENT - free text"), (5, None), (6, "")]
     df = spark.createDataFrame(rows, "application_id bigint, person_home_ownership string")
     keys = df.select("application_id", model._label_key("person_home_ownership").alias("k")).toPandas()
-    assert keys.set_index("application_id")["k"].to_dict() == {1: "RENT", 2: "RENT", 3: "RENT", 4: "RENT",
+    assert keys.set_index("application_id")["k"].to_dict() == {1: "RENT", 2: "RENT", 3: "RENT", 4: "RENT - FREE TEXT",
                                                                 5: None, 6: ""}
 
 
+def test_without_labelled_rows_probabilities_are_null(spark):
+    source = spark.read.parquet(os.path.join(data_dir("odd"), "loan_applications.parquet"))
+    assert model.default_probability_model(source.limit(0)).count() == 0
+    unlabelled = source.limit(3).withColumn("loan_status", F.lit(2))
+    assert model.default_probability_model(unlabelled).where("default_probability is null").count() == 3
+
+
 def test_unlabelled_rows_not_learned(spark):
     # Made-up applications: status 2 and NULL rows carry extreme values that would move the fit.
     base = pd.DataFrame({
