@@ -37,6 +37,27 @@ BLOCKS = frozenset(
     "td th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
+#: Elements that a stray end tag inside them does not close.
+_HOLDERS = _TABLE_PARTS | {"article", "main"}
+#: Elements whose ends are tracked; the others only inside a dropped element of their name.
+_TRACKED = BLOCKS | DROPPED | _HOLDERS | {"center", "details", "fieldset", "hgroup", "summary"}
+_HEAD_PARTS = frozenset("title script style noscript template base link meta".split())
+
+
+def _implied_ends() -> dict[str, list[tuple[frozenset, frozenset]]]:
+    """For each start tag, the open elements that it ends, and those beyond which it ends none."""
+    paragraph = (frozenset({"p"}), _TRACKED)
+    ends = {name: [paragraph] for name in _TRACKED - _TABLE_PARTS | {"table"}}
+    around = _TRACKED - {"address", "div", "p"}
+    for names in ({"li"}, {"dt", "dd"}):
+        ends |= dict.fromkeys(names, [(frozenset(names), around), paragraph])
+    table = frozenset({"table"})
+    cell, row, group = ((frozenset(names.split()), table) for names in ("td th caption", "tr", "thead tbody tfoot"))
+    return ends | dict.fromkeys(("td", "th"), [cell]) | {"tr": [cell, row]} | dict.fromkeys(group[0], [cell, row, group])
+
+
+_IMPLIED_ENDS = _implied_ends()
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
     r"<(/?)([a-z][a-z0-9:-]*)((?:\s*[^\s>\"'=]+|\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*)[^>]*(?:>|\Z)",
@@ -45,13 +66,37 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 
 
+def _close(opened: list[str], names: frozenset | set, within: frozenset | tuple) -> None:
+    """Close the innermost open element of these names, and all inside it, unless one of `within` is around it first."""
+    for i in range(len(opened) - 1, -1, -1):
+        if opened[i] in names:
+            del opened[i:]
+            return
+        if opened[i] in within:
+            return
+
+
+def _follow(opened: list[str], closing: str, name: str, dropped: str) -> None:
+    """Close the elements that a tag ends, also those whose own end tag is left out."""
+    if closing:
+        if name in _TRACKED or name == dropped:
+            _close(opened, {name}, () if dropped or name in _HOLDERS else _HOLDERS)
+    elif name == "body":
+        opened.clear()
+    else:
+        if opened and opened[-1] == "head" and name not in _HEAD_PARTS:
+            opened.pop()
+        for names, within in _IMPLIED_ENDS.get(name, ()):
+            _close(opened, names, within)
+
+
 def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
     """Text blocks inside the page's article or main element, and those outside, in page order.
 
-    Menus, notices, adverts, forms and the like are in neither. An element that never closes
-    ends with its page.
+    Menus, notices, adverts, forms and the like are in neither. An element without an end tag
+    ends where HTML implies it, at the latest with the element around it.
     """
-    inside, outside, block = [], [], []
+    inside, outside, block, opened = [], [], [], []
     dropped, depth, article, at = "", 0, 0, 0
 
     def end_block() -> None:
@@ -68,22 +113,26 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
         closing, name, attributes = markup[2], (markup[3] or "").lower(), markup[4]
         if not name:
             continue
-        if dropped:
-            if name == dropped:
-                depth += -1 if closing else 1
-                dropped = dropped if depth else ""
+        _follow(opened, closing, name, dropped)
+        opens = not closing and name not in VOID and not (name == "svg" and markup[0].endswith("/>"))
+        if dropped and len(opened) > depth:
+            if opens and (name in _TRACKED or name == dropped):
+                opened.append(name)
             continue
+        dropped = ""
         if name == "br":
             block.append(" ")
         if name in BLOCKS or name in DROPPED:
             end_block()
         if name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
-        elif not closing and name not in VOID and name != "body":
+        elif opens and name != "body":
             named = {w for v in _NAMES.findall(attributes or "") for w in re.split(r"[^a-z]+", v.lower())}
             if name in DROPPED or name == "header" and not article or named & DROPPED_NAMES:
                 end_block()
-                dropped, depth = name, 1
+                dropped, depth = name, len(opened)
+        if opens and (name in _TRACKED or dropped):
+            opened.append(name)
     if not dropped:
         block.append(html[at:])
     end_block()

@@ -94,6 +94,22 @@ def test_article_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in rows} == {1: ("A & B\none two three four\nfive", 29), 2: ("", 0), 3: ("", 0)}
 
 
+def test_dropped_elements_end_where_html_implies_it():
+    pages = {
+        "<article><p class=notice>x<p>Real <b>text</b><p>more</article><div>after</div>": ["Real text", "more"],
+        "<article><p class=notice>x</article><article><p>Real</article>": ["Real"],
+        "<article><div><section class=ad>x<div>y</div></div><p>Real</article>": ["Real"],
+        "<article><p>One <span class=ad>x<p>Real</article>": ["One", "Real"],
+        "<article><p>One <span class=ad>x <span>y</span> z</span>two</article>": ["One", "two"],
+        "<article><ul><li class=ad>x<ul><li>y</ul>z<li>Real</ul></article>": ["Real"],
+        "<article><dl><dt class=ad>x<dd>Real<dd class=ad>y<dt>more</dl></article>": ["Real", "more"],
+        "<article><table><tr><td class=ad>x<td>Real<tr class=ad><td>y<td>z<tr><td>more</table></article>": ["Real", "more"],
+        "<article><table><tr><td class=ad>x</table>Real</article>": ["Real"],
+        "<head><title>T</title><meta a=b><body><article>Real <svg/>text</article>": ["Real", "text"],
+    }
+    assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
+
+
 def test_runs_that_a_host_repeats_are_cut(spark):
     shared = "welcome to the site of all things great and small"
     rows = [(i, f"http://h.test/{i}", f"<div>{shared}</div><div>{i} is a page with its own words</div>") for i in range(3)]
