@@ -26,11 +26,16 @@ RUN_TOKENS = 8
 DROPPED = frozenset(
     "head title script style noscript template svg nav footer aside form button select textarea iframe object menu dialog".split()
 )
-#: Words in class, id or role that mark menus, notices, adverts and comments.
+#: Whole names in class, id or role that mark menus, notices, adverts and comments.
 DROPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav "
-    "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split()
+    "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav "
+    "nav-menu newsletter-signup related-articles related-posts share-buttons site-footer site-nav social-share".split()
 )
+#: Elements whose content is no part of the page as shown, and names of those whose articles are comments.
+_INERT = frozenset("head title script style noscript template svg select textarea iframe object".split())
+_COMMENTS = frozenset("comment comments comment-list comments-area".split())
 #: Elements whose text is a block of its own.
 BLOCKS = frozenset(
     "address article blockquote body dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li main ol p pre section table "
@@ -63,7 +68,7 @@ _MARKUP = re.compile(
     r"<(/?)([a-z][a-z0-9:-]*)((?:\s*[^\s>\"'=]+|\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))*)[^>]*(?:>|\Z)",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 
 
 def _close(opened: list[str], names: frozenset | set, within: frozenset | tuple) -> None:
@@ -93,10 +98,30 @@ def _follow(opened: list[str], closing: str, name: str, dropped: str) -> None:
 def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
     """Text blocks inside the page's article or main element, and those outside, in page order.
 
-    Menus, notices, adverts, forms and the like are in neither. An element without an end tag
-    ends where HTML implies it, at the latest with the element around it.
+    Menus, notices, adverts, forms and the like are in neither, unless they hold the page's main
+    element, or its only articles and these are longer than the text elsewhere. An element without
+    an end tag ends where HTML implies it, at the latest with the element around it.
+    """
+    html, kept = html or "", set()
+    inside, outside, mains, articles = _parsed(html, kept)
+    while mains:
+        kept |= mains
+        inside, outside, mains, articles = _parsed(html, kept)
+    held, around = inside, outside
+    while articles:
+        kept |= articles
+        held, around, _, articles = _parsed(html, kept)
+    size = lambda blocks: sum(map(len, blocks))
+    return (held, around) if size(held) - size(inside) > size(inside or outside) else (inside, outside)
+
+
+def _parsed(html: str, kept: set[int]) -> tuple[list[str], list[str], set[int], set[int]]:
+    """Blocks inside and outside articles, and where dropped elements start that hold a main element or the only articles.
+
+    Elements that start at a place in `kept` are not dropped.
     """
     inside, outside, block, opened = [], [], [], []
+    mains, articles, own_article, start, may_hold = set(), set(), False, 0, ()
     dropped, depth, article, at = "", 0, 0, 0
 
     def end_block() -> None:
@@ -105,7 +130,6 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
         if text:
             (inside if article else outside).append(text)
 
-    html = html or ""
     for markup in _MARKUP.finditer(html):
         if not dropped:
             block.append(html[at : markup.start()])
@@ -118,6 +142,8 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
         if dropped and len(opened) > depth:
             if opens and (name in _TRACKED or name == dropped):
                 opened.append(name)
+            if opens and name in may_hold:
+                (mains if name == "main" else articles).add(start)
             continue
         dropped = ""
         if name == "br":
@@ -126,17 +152,19 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
             end_block()
         if name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
-        elif opens and name != "body":
-            named = {w for v in _NAMES.findall(attributes or "") for w in re.split(r"[^a-z]+", v.lower())}
-            if name in DROPPED or name == "header" and not article or named & DROPPED_NAMES:
+            own_article = own_article or name == "article"
+        elif opens and name not in ("html", "body"):
+            named = {w for v in _NAMES.findall(attributes or "") for w in v.strip("\"'").lower().split()}
+            if markup.start() not in kept and (name in DROPPED or name == "header" and not article or named & DROPPED_NAMES):
                 end_block()
-                dropped, depth = name, len(opened)
+                dropped, depth, start = name, len(opened), markup.start()
+                may_hold = () if name in _INERT else ("main",) if named & _COMMENTS else ("main", "article")
         if opens and (name in _TRACKED or dropped):
             opened.append(name)
     if not dropped:
         block.append(html[at:])
     end_block()
-    return inside, outside
+    return inside, outside, mains, set() if own_article else articles
 
 
 def _blocks(pages: DataFrame) -> DataFrame:

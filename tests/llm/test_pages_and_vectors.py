@@ -110,6 +110,20 @@ def test_dropped_elements_end_where_html_implies_it():
     assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
 
 
+def test_wrappers_and_sections_with_marked_words_keep_the_article():
+    pages = {
+        "<div class='layout has-sidebar'><article>Real text</article></div>": ["Real text"],
+        "<article>Real<section id='social-policy'>text</section><p class=related-work data-role=menu>more</article>": ["Real", "text", "more"],
+        "<article>Real<div class='box AD'>x</div><div id=sidebar>y</div></article>": ["Real"],
+        "<div>Site</div><div class=sidebar><form><article>Real text<p class=ad>x</article></form></div>": ["Real text"],
+        "<form><main>Real</main></form><div>a longer text outside</div>": ["Real"],
+        "<main>Hi<form><article>Real text</article></form></main>": ["Hi", "Real text"],
+        "<article>Real</article><aside><article>a longer text about another page</article></aside>": ["Real"],
+        "<div>Real text</div><div id=comments><article>a longer comment on it</article></div>": [],
+    }
+    assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
+
+
 def test_runs_that_a_host_repeats_are_cut(spark):
     shared = "welcome to the site of all things great and small"
     rows = [(i, f"http://h.test/{i}", f"<div>{shared}</div><div>{i} is a page with its own words</div>") for i in range(3)]
