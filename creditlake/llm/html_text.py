@@ -188,14 +188,18 @@ def _blocks(pages: DataFrame) -> DataFrame:
 
 
 def _unrepeated(pages: DataFrame, run_tokens: int) -> DataFrame:
-    """row and `unrepeated` text of pages without article, less the runs that several pages of their host share."""
+    """row and `unrepeated` text of pages without article, less the runs that several pages of their host share.
+
+    Pages of a host with equal tokens are copies and count as one page.
+    """
     open_hosts = pages.where("text is null").select("host").distinct()
     tokens = F.flatten(F.transform("outside", lambda block: F.split(block, " ")))
     streams = pages.join(open_hosts, "host", "left_semi").select("host", "row", F.col("text").isNull().alias("open"), tokens.alias("tokens"))
-    starts = streams.select("host", "row", "open", "tokens", F.posexplode("tokens").alias("at", "_token")).where(F.col("at") + run_tokens <= F.size("tokens"))
+    streams = streams.withColumn("stream", F.xxhash64("tokens"))
+    starts = streams.select("host", "row", "stream", "open", "tokens", F.posexplode("tokens").alias("at", "_token")).where(F.col("at") + run_tokens <= F.size("tokens"))
     first_tokens = F.xxhash64(*(F.get("tokens", F.col("at") + k) for k in range(run_tokens)))
-    suffixes = starts.select("host", "row", "open", "at", first_tokens.alias("start"))
-    shared = suffixes.groupBy("host", "start").agg(F.min("row").alias("lo"), F.max("row").alias("hi")).where("lo <> hi")
+    suffixes = starts.select("host", "row", "stream", "open", "at", first_tokens.alias("start"))
+    shared = suffixes.groupBy("host", "start").agg(F.min("stream").alias("lo"), F.max("stream").alias("hi")).where("lo <> hi")
     covered = suffixes.where("open").join(shared.select("host", "start"), ["host", "start"]).groupBy("row").agg(F.collect_set("at").alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -130,3 +130,11 @@ def test_runs_that_a_host_repeats_are_cut(spark):
     rows.append((9, "http://other.test/", f"<div>{shared}</div>"))
     got = {r.page_id: r.text for r in html_text.main_text(pages_of(spark, rows)).collect()}
     assert got == {i: f"{i} is a page with its own words" for i in range(3)} | {9: shared}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    shared, own = "welcome to the site of all things great and small", "one page with its own words under two ids of the host"
+    rows = [(i, f"http://h.test/{i}", f"<div>{own}</div>") for i in range(2)]
+    rows += [(i, f"http://k.test/{i}", f"<div>{shared}</div><div>{own if i < 4 else 'another page'}</div>") for i in range(2, 5)]
+    got = {r.page_id: r.text for r in html_text.main_text(pages_of(spark, rows)).collect()}
+    assert got == dict.fromkeys(range(4), own) | {4: "another page"}
