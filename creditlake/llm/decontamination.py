@@ -13,10 +13,20 @@ from pyspark.sql import functions as F
 
 from creditlake.llm.staging import staged
 
-#: Masks over neighbouring words; "0" positions are ignored.
-MASKS = ("11101011", "1101100111", "111111")
 #: Words compared around a hit, and how many of them have to agree.
 WINDOW, MIN_SHARE = 13, 0.75
+#: Masks over neighbouring words, by the words of a stretch; "0" positions are ignored. Wherever a
+#: stretch has as many replaced words as MIN_SHARE allows, one of its masks misses them all.
+MASKS = {
+    6: ("11111", "111101", "111011", "110111", "101111"),
+    7: ("11111", "111011", "110111"),
+    8: ("11111", "111011", "110111", "11100011", "111101", "1010111", "11001011"),
+    9: ("111011", "1001111", "11010011", "111101"),
+    10: ("111011", "11010011", "11111"),
+    11: ("1101011", "1110011"),
+    12: ("111011", "110100011", "11001011", "110111"),
+    13: ("111011", "1100001011", "110111"),
+}
 #: Rows that are sent to every task; longer tables are shuffled.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -27,19 +37,25 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame, keep: str) -> DataFrame:
+def _masks(items: DataFrame, window: int) -> list[str]:
+    """The masks for all lengths of stretches that items have."""
+    lengths = items.select(F.least(F.size("words"), F.lit(window), F.lit(max(MASKS))).alias("n")).distinct().collect()
+    return sorted({mask for row in lengths for mask in MASKS[max(row.n, min(MASKS))]})
+
+
+def _seeds(texts: DataFrame, keep: str, masks: list[str]) -> DataFrame:
     """One row per mask and place where it fits: keep, at, seed. The texts themselves are left behind."""
 
     def hashes(at: Column) -> Column:
         words = lambda mask: [F.get("words", at + i) for i, bit in enumerate(mask) if bit == "1"]
         fits = lambda mask: at + len(mask) <= F.size("words")
-        return F.array(*(F.when(fits(mask), F.xxhash64(F.lit(k), *words(mask))) for k, mask in enumerate(MASKS)))
+        return F.array(*(F.when(fits(mask), F.xxhash64(F.lit(k), *words(mask))) for k, mask in enumerate(masks)))
 
     places = F.sequence(F.lit(0), F.size("words") - 1)
     seeds = texts.where(F.size("words") > 0).select(keep, F.flatten(F.transform(places, hashes)).alias("seeds"))
     # An inner explode would infer a filter on the array and so compute it once per word.
     rows = seeds.select(keep, F.posexplode_outer("seeds").alias("_k", "seed")).where("seed is not null")
-    return rows.select(keep, F.floor(F.col("_k") / len(MASKS)).cast("int").alias("at"), "seed")
+    return rows.select(keep, F.floor(F.col("_k") / len(masks)).cast("int").alias("at"), "seed")
 
 
 def _agreement(hit: Column) -> Column:
@@ -59,15 +75,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
 
     docs has doc_id and text, benchmark item_id and text. A leak is a stretch of `window`
     words (or the whole item, if shorter) of which at least min_share agree with the document
-    in place; the best stretch is reported, one row per document and item. Items with fewer
-    words than the shortest mask match nothing, as do null and empty texts. Repeated rows of
-    an id count as one text each and are reported once. Extra columns are ignored.
+    in place; the best stretch is reported, one row per document and item. With a longer window
+    or a lower share than the defaults, some stretches may be missed. Items of fewer than six
+    words match nothing, as do null and empty texts. Repeated rows of an id count as one text
+    each and are reported once. Extra columns are ignored.
     """
-    items = benchmark.select(F.col("item_id"), word_hashes(F.col("text")).alias("words"))
-    seeds = staged(_seeds(items, "item_id").distinct(), "seeds")
+    items = benchmark.select(F.col("item_id"), word_hashes(F.col("text")).alias("words")).where(F.size("words") >= min(MASKS))
+    masks = _masks(items, window)
+    if not masks:
+        return docs.sparkSession.createDataFrame([], docs.select("doc_id").schema.add(benchmark.schema["item_id"]).add("matched_words", "int").add("compared_words", "int"))
+    seeds = staged(_seeds(items, "item_id", masks).distinct(), "seeds")
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     known = seeds.withColumnRenamed("at", "item_at")
-    hits = _seeds(texts, "doc_id").join(_small(known), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _seeds(texts, "doc_id", masks).join(_small(known), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
     # Only texts with hits are read again, each with the alignments to compare.
     aligned = hits.join(_small(items), "item_id").select("doc_id", F.struct("item_id", "shift", "words").alias("hit"))

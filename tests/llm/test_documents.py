@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -125,6 +126,21 @@ def test_leaks_are_found_with_replaced_words(spark, docs_of):
     assert {r.doc_id for r in kept.collect()} == {*docs, None} - {1, 2, 3}
 
 
+def test_leaks_are_found_wherever_words_are_replaced(spark, docs_of):
+    docs, expected, items = {}, set(), {n: [f"item{n}word{i}" for i in range(n)] for n in range(6, 14)}
+    for n, item in items.items():
+        least = -(-3 * n // 4)
+        for gone in combinations(range(n), n - least):
+            expected.add((len(docs), n, least, n))
+            docs[len(docs)] = " ".join("other" if i in gone else w for i, w in enumerate(item))
+        docs[len(docs)] = " ".join(item[: least - 1])
+    for chosen in ([13], [8, 9, 10], list(items)):
+        benchmark = spark.createDataFrame([(n, " ".join(items[n])) for n in chosen], "item_id long, text string")
+        got = {tuple(r) for r in decontamination.find_leaks(docs_of(docs), benchmark).collect()}
+        assert got == {e for e in expected if e[1] in chosen}
+    assert decontamination.without_leaks(docs_of(docs), benchmark.limit(0)).count() == len(docs)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
