@@ -38,9 +38,9 @@ def word_hashes(text: Column) -> Column:
 
 
 def _masks(items: DataFrame, window: int) -> list[str]:
-    """The masks for all lengths of stretches that items have."""
+    """The masks for all lengths of stretches that items have; without items, those for the longest."""
     lengths = items.select(F.least(F.size("words"), F.lit(window), F.lit(max(MASKS))).alias("n")).distinct().collect()
-    return sorted({mask for row in lengths for mask in MASKS[max(row.n, min(MASKS))]})
+    return sorted({mask for row in lengths for mask in MASKS[max(row.n, min(MASKS))]}) or [*MASKS[max(MASKS)]]
 
 
 def _seeds(texts: DataFrame, keep: str, masks: list[str]) -> DataFrame:
@@ -82,8 +82,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_
     """
     items = benchmark.select(F.col("item_id"), word_hashes(F.col("text")).alias("words")).where(F.size("words") >= min(MASKS))
     masks = _masks(items, window)
-    if not masks:
-        return docs.sparkSession.createDataFrame([], docs.select("doc_id").schema.add(benchmark.schema["item_id"]).add("matched_words", "int").add("compared_words", "int"))
     seeds = staged(_seeds(items, "item_id", masks).distinct(), "seeds")
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     known = seeds.withColumnRenamed("at", "item_at")
