@@ -29,6 +29,8 @@ PIECES_PER_PARTITION = 50_000
 EXCHANGES = 3
 #: How the tokenizer splits text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Has one id of its own, the one after the vocabulary's.
+END_OF_TEXT = "<|endoftext|>"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -36,12 +38,12 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def _encoding(ranks_path: str) -> tiktoken.Encoding:
     lines = (line.split() for line in Path(ranks_path).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
 def token_ids(text: str | None, ranks_path: str) -> np.ndarray:
-    """The text's ids; strings that name special tokens are ordinary text, and null is empty."""
-    return np.array(_encoding(ranks_path).encode_ordinary(text or ""), "<u4")
+    """The text's ids; END_OF_TEXT in it is one id, and null is empty."""
+    return np.array(_encoding(ranks_path).encode(text or "", allowed_special="all"), "<u4")
 
 
 def document_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:

@@ -150,8 +150,7 @@ def test_ids_equal_those_of_the_tokenizer_file(ranks):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
-    for text in ("Hello  world\n it's\t 12.5% ", "<|endoftext|> a", "naïve 東京 \u00a0x", " ", "a" * 5000, ""):
+    for text in ("Hello  world\n it's\t 12.5% ", "<|endoftext|> a", "b  <|endoftext|><|endoftext|>\n", "naïve 東京 \u00a0x", " ", "a" * 5000, ""):
         assert packing.token_ids(text, ranks).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
