@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm import decontamination, html_text, jaccard_join, line_dedup, packing, repeated_text, toxicity, url_filter, vector_search, warc
+from creditlake.llm import (decontamination, html_text, jaccard_join, language_id, lexical_search, line_dedup, packing, repeated_text,
+                            toxicity, url_filter, vector_search, warc)
 from creditlake.session import scratch_path
 from creditlake.sources.tables import read_table
 
@@ -76,3 +77,17 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page, without menus, notices, adverts and markup."""
     return html_text.main_text(read_table(spark, sf_dir, "pages"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item's words best."""
+    return lexical_search.search_ranked(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), k=50)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of training."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train_on(docs.where(~held_out))
+    found = language_id.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
