@@ -2,9 +2,8 @@
 
 Both work on a *keyed* table with one row per distinct (group, order value), which
 the callers get by aggregating first, so a value repeated by a third of the rows is
-one row here. The order value is mapped to a bucket by an order-preserving step
-function whose steps are approximate quantiles (at most ``buckets`` literals, held
-by the driver). Bucket totals (at most groups × buckets rows) give each bucket its
+one row here. The order value is mapped to a bucket of a range partitioning whose bounds
+come from a sample. Bucket totals (at most groups × buckets rows) give each bucket its
 starting offset; a window inside each (group, bucket) finishes the sum. No window
 runs over a whole table or a whole group.
 """
@@ -18,36 +17,49 @@ from pyspark.sql import types as T
 from creditlake.operators.joins import null_safe_join
 
 
-def _numeric_key(df: DataFrame, col: str) -> Column:
-    dt = df.schema[col].dataType
-    c = F.col(col)
+#: Sampled rows for each bucket, from which its bounds are taken.
+SAMPLE_PER_BUCKET = 40
+
+
+def _order_key(df: DataFrame, col: str, descending: bool) -> Column:
+    """A number or text whose ascending order is the wanted order of the non-NULL values."""
+    dt, c = df.schema[col].dataType, F.col(col)
     if isinstance(dt, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
+        c = F.unix_date(c)
+    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        c = F.unix_micros(c.cast("timestamp"))
+    return -c if descending else c
 
 
-def _step(key: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] by binary search over sorted literal bounds."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < F.lit(bounds[mid]), _step(key, bounds, lo, mid)).otherwise(_step(key, bounds, mid + 1, hi))
+def place_among(key: Column, bounds: Column, n: int) -> Column:
+    """How many of the ``n`` ascending values in the array ``bounds`` are at or below ``key``, found by halving."""
+    steps = F.array(*[F.lit(1 << e) for e in range(n.bit_length() - 1, -1, -1)])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.coalesce(F.get(bounds, at + step - 1) <= key, F.lit(False)), at + step).otherwise(at))
 
 
 def bucket_column(df: DataFrame, col: str, buckets: int, descending: bool, nulls_first: bool) -> Column:
-    """Order-preserving bucket number of ``col`` (NULLs in their own end bucket)."""
-    key = _numeric_key(df, col)
-    if descending:
-        key = -key
-    probe = df.select(key.alias("_k")).where(F.col("_k").isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    qs = probe.approxQuantile("_k", probs, 1.0 / (4 * buckets)) if buckets > 1 else []
-    bounds = sorted(set(qs))
-    b = _step(key, bounds, 0, len(bounds)) if bounds else F.lit(0)
-    null_bucket = -1 if nulls_first else len(bounds) + 1
-    return F.when(F.col(col).isNull(), F.lit(null_bucket)).otherwise(b).cast("int")
+    """Order-preserving bucket number of ``col`` (NULLs in their own end bucket).
+
+    The bounds are evenly spaced values of a sample whose size depends on the number of
+    buckets alone. They enter the plan as one array, in which each row finds its place by
+    halving, so neither the plan nor a row's work grows noticeably with the number of buckets.
+    """
+    key = _order_key(df, col, descending)
+    keys = df.where(F.col(col).isNotNull()).select(key.alias("_k"))
+    wanted = buckets * SAMPLE_PER_BUCKET
+    share = min(1.0, wanted / max(1, keys.count()))
+    # Twice the size expected, so that no unlucky draw is cut in practice; the cut only bounds memory.
+    sample = (keys if share == 1.0 else keys.sample(share, 17)).limit(2 * wanted)
+    ordered = sample.agg(F.sort_array(F.collect_list("_k")).alias("k"))
+    every = F.greatest(F.floor(F.size("k") / F.lit(buckets)), F.lit(1))
+    spaced = F.array_distinct(F.filter("k", lambda x, i: (i % every == 0) & (i > 0)))
+    bounds_json, n = ordered.select(spaced.alias("b")).select(F.to_json("b"), F.size("b")).first()
+    if not n:
+        place = F.lit(0)
+    else:
+        place = place_among(key, F.from_json(F.lit(bounds_json), T.ArrayType(keys.schema["_k"].dataType)), n)
+    return F.when(F.col(col).isNull(), F.lit(-1 if nulls_first else n + 1)).otherwise(place).cast("int")
 
 
 def _default_buckets(df: DataFrame) -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.operators.cumulative import _step
+from creditlake.operators.cumulative import place_among
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10_000) -> DataFrame:
@@ -35,7 +35,7 @@ def approx_percent_rank(df: DataFrame, col: str, out_col: str = "approx_pct", gr
     upto = [sum(1 for q in qs if q <= b) for b in bounds]
     if bounds:
         # bucket j+1 holds values in [bounds[j], bounds[j+1]); bucket 0 is below every bound
-        b = _step(key, bounds, 0, len(bounds))
+        b = place_among(key, F.array(*[F.lit(v) for v in bounds]), len(bounds))
         lo_arr = F.array(*[F.lit(v) for v in below])
         up_arr = F.array(*[F.lit(v) for v in upto])
         on_bound = F.when(b > 0, key == F.element_at(F.array(*[F.lit(v) for v in bounds]), F.greatest(b, F.lit(1))))
