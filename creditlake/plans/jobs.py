@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import analytics, builders, checks, layout, model, profiling, publish, rebuild, reports
+from creditlake.plans import (analytics, builders, cashflows, checks, history, layout, model, profiling, publish,
+                              rebuild, reports)
 from creditlake.session import scratch_path
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
-                                       read_table)
+                                       RECOVERY_PAYMENTS, read_table)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,6 +108,33 @@ def approx_unique_borrowers(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_unique_borrowers(_t(spark, root, LOANS))
 
 
+# --- cash flows and histories --------------------------------------------------------
+
+def default_book_by_month_end(spark: SparkSession, root: str) -> DataFrame:
+    return cashflows.default_book_by_month_end(_t(spark, root, DEFAULT_EVENTS))
+
+
+def repayment_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return cashflows.repayment_calendar(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
+
+
+def recovery_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return cashflows.recovery_ledger_reconciliation(_t(spark, root, DEFAULT_EVENTS), _t(spark, root, RECOVERY_PAYMENTS))
+
+
+def recovery_curve(spark: SparkSession, root: str) -> DataFrame:
+    return cashflows.recovery_curve(_t(spark, root, DEFAULT_EVENTS), _t(spark, root, RECOVERY_PAYMENTS))
+
+
+def realised_loss_given_default(spark: SparkSession, root: str) -> DataFrame:
+    return cashflows.realised_loss_given_default(_t(spark, root, DEFAULT_EVENTS), _t(spark, root, LOANS),
+                                                 _t(spark, root, RECOVERY_PAYMENTS))
+
+
+def borrower_history_at_origination(spark: SparkSession, root: str) -> DataFrame:
+    return history.borrower_history_at_origination(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
+
+
 # --- loading raw application files ------------------------------------------------
 
 def load_application_files(spark: SparkSession, root: str) -> DataFrame:

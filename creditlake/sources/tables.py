@@ -14,6 +14,7 @@ BORROWERS = "borrowers"
 LOANS = "loans"
 DEFAULT_EVENTS = "default_events"
 EMPLOYEES = "employees"
+RECOVERY_PAYMENTS = "recovery_payments"
 
 
 def table_path(root: str, name: str) -> str:

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("application_lines", "loan_applications", "borrowers", "loans", "default_events", "employees")
+TABLES = ("application_lines", "loan_applications", "borrowers", "loans", "default_events", "employees",
+          "recovery_payments")
 
 
 def data_dir(scale: str) -> str:
