@@ -12,7 +12,6 @@ loan's own applicant should join staging on the application instead.
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,9 +22,7 @@ from creditlake.functions.loan_terms import (default_date, monthly_payment, orig
                                              recovered_amount, recovery_status, region, term_months)
 from creditlake.operators.copies import with_occurrence
 from creditlake.operators.numbering import shuffled_ids
-from creditlake.operators.quality import key_violations, reference_violations, violates
-
-log = logging.getLogger(__name__)
+from creditlake.operators.quality import key_violations, reference_violations, union_all, violates
 
 DEFAULT_SEED = 42
 EMP_LENGTH_FILL = 0
@@ -77,37 +74,29 @@ def build_defaults(loans: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         recovery_status(seed, *key).alias("recovery_status"))
 
 
-def customer_violations(customers: DataFrame) -> dict[str, int]:
-    """Counts of rows breaking the customer key and value rules."""
-    keys = key_violations(customers, "customer_id").agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"]
-    rules = customers.agg(F.count_if(violates(F.col("person_income") >= 0)).alias("i"),
-                          F.count_if(violates(F.col("person_emp_length") >= 0)).alias("e")).first()
-    return {"customers_pkey": int(keys), "chk_income": int(rules["i"]), "chk_emp_length": int(rules["e"])}
+def customer_violations(customers: DataFrame) -> DataFrame:
+    """constraint_name and violations of the customer key and value rules."""
+    rules = customers.agg(F.count_if(violates(F.col("person_income") >= 0)).alias("chk_income"),
+                          F.count_if(violates(F.col("person_emp_length") >= 0)).alias("chk_emp_length"))
+    return union_all([_rows_of("customers_pkey", key_violations(customers, "customer_id")),
+                      rules.select(F.expr("stack(2, 'chk_income', chk_income, 'chk_emp_length', chk_emp_length) AS (constraint_name, violations)"))])
 
 
-def loan_violations(loans: DataFrame, customers: DataFrame) -> dict[str, int]:
-    keys = key_violations(loans, "loan_id").agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"]
-    refs = (reference_violations(loans, "customer_id", customers, "customer_id")
-            .agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"])
-    status = loans.agg(F.count_if(violates(F.col("loan_status").isin(0, 1))).alias("s")).first()["s"]
-    return {"loans_pkey": int(keys), "loans_customer_id_fkey": int(refs), "chk_loan_status": int(status)}
+def loan_violations(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    status = loans.agg(F.count_if(violates(F.col("loan_status").isin(0, 1))).alias("violations"))
+    return union_all([_rows_of("loans_pkey", key_violations(loans, "loan_id")),
+                      _rows_of("loans_customer_id_fkey", reference_violations(loans, "customer_id", customers, "customer_id")),
+                      status.select(F.lit("chk_loan_status").alias("constraint_name"), "violations")])
 
 
-def default_violations(defaults: DataFrame, loans: DataFrame, customers: DataFrame) -> dict[str, int]:
-    keys = key_violations(defaults, "loan_id").agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"]
-    to_loans = (reference_violations(defaults, "loan_id", loans, "loan_id")
-                .agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"])
-    to_customers = (reference_violations(defaults, "customer_id", customers, "customer_id")
-                    .agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("n")).first()["n"])
-    return {"defaults_pkey": int(keys), "defaults_loan_id_fkey": int(to_loans),
-            "defaults_customer_id_fkey": int(to_customers)}
+def default_violations(defaults: DataFrame, loans: DataFrame, customers: DataFrame) -> DataFrame:
+    return union_all([_rows_of("defaults_pkey", key_violations(defaults, "loan_id")),
+                      _rows_of("defaults_loan_id_fkey", reference_violations(defaults, "loan_id", loans, "loan_id")),
+                      _rows_of("defaults_customer_id_fkey", reference_violations(defaults, "customer_id", customers, "customer_id"))])
 
 
-def report_violations(name: str, counts: dict[str, int]) -> dict[str, int]:
-    bad = {k: v for k, v in counts.items() if v}
-    if bad:
-        log.warning("%s breaks its declared constraints: %s", name, bad)
-    return counts
+def _rows_of(constraint: str, broken: DataFrame) -> DataFrame:
+    return broken.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias("violations")).select(F.lit(constraint).alias("constraint_name"), "violations")
 
 
 SUMMARY_COLUMNS = [

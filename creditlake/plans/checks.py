@@ -83,15 +83,11 @@ class ConstraintViolation(RuntimeError):
     """Raised by the publish gate when any declared constraint is violated."""
 
 
-def assert_constraints(customers: DataFrame, loans: DataFrame, defaults: DataFrame) -> DataFrame:
-    """Run :func:`constraint_summary` and raise if any count is above zero."""
-    summary = constraint_summary(customers, loans, defaults).cache()
+def require_no_violations(summary: DataFrame) -> None:
+    """Raise if any count of a :func:`constraint_summary` is above zero."""
     bad = summary.where(F.col("violations") > 0).collect()  # at most nine rows
     if bad:
-        detail = ", ".join(f"{r['constraint_name']}={r['violations']}" for r in bad)
-        summary.unpersist()
-        raise ConstraintViolation(f"constraint violations: {detail}")
-    return summary
+        raise ConstraintViolation("constraint violations: " + ", ".join(f"{r['constraint_name']}={r['violations']}" for r in bad))
 
 
 def integrity_report(loans: DataFrame, borrowers: DataFrame, events: DataFrame) -> DataFrame:

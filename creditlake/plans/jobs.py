@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
 from creditlake.plans import (analytics, builders, cashflows, checks, history, layout, model, profiling, publish,
-                              rebuild, reports)
-from creditlake.session import scratch_path
+                              rebuild, repair, reports)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
-                                       RECOVERY_PAYMENTS, read_table)
+                                       RECOVERY_PAYMENTS, read_table, replace_table)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -137,12 +136,19 @@ def borrower_history_at_origination(spark: SparkSession, root: str) -> DataFrame
 
 # --- loading raw application files ------------------------------------------------
 
+STAGING_DATABASE = "creditlake_staging"
+
+
 def load_application_files(spark: SparkSession, root: str) -> DataFrame:
-    return application_files.load_application_files(_t(spark, root, APPLICATION_LINES))
+    """The rows of all valid files, stored as the staging table ``credit_risk_staging``."""
+    loaded = application_files.load_application_files(_t(spark, root, APPLICATION_LINES))
+    return replace_table(loaded, STAGING_DATABASE, "credit_risk_staging")
 
 
 def application_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return application_files.application_line_rejects(_t(spark, root, APPLICATION_LINES))
+    """The invalid lines of all files, stored as the quarantine table ``application_lines_quarantine``."""
+    rejects = application_files.application_line_rejects(_t(spark, root, APPLICATION_LINES))
+    return replace_table(rejects, STAGING_DATABASE, "application_lines_quarantine")
 
 
 def application_file_load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -270,16 +276,31 @@ def shuffled_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return builders.shuffled_surrogate_keys(_t(spark, root, LOAN_APPLICATIONS))
 
 
+BUILD_DATABASE = "creditlake_build"
+
+
 def build_customers(spark: SparkSession, root: str) -> DataFrame:
-    return builders.build_customers(_t(spark, root, LOAN_APPLICATIONS))
+    """The customer table, stored with the number of violations of its key and rules in ``customers_checks``."""
+    customers = replace_table(builders.build_customers(_t(spark, root, LOAN_APPLICATIONS)), BUILD_DATABASE, "customers")
+    replace_table(builders.customer_violations(customers), BUILD_DATABASE, "customers_checks")
+    return customers
 
 
 def build_loans(spark: SparkSession, root: str) -> DataFrame:
-    return builders.build_loans(_t(spark, root, LOAN_APPLICATIONS))
+    """The loan table, stored with the violations of its key, its rule and its reference to the
+    customers built from the same applications in ``loans_checks``."""
+    staging = _t(spark, root, LOAN_APPLICATIONS)
+    loans = replace_table(builders.build_loans(staging), BUILD_DATABASE, "loans")
+    replace_table(builders.loan_violations(loans, builders.build_customers(staging)), BUILD_DATABASE, "loans_checks")
+    return loans
 
 
 def build_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return builders.build_defaults(_t(spark, root, LOANS))
+    """The default records of the stored loans, with the violations of their key and references in ``defaults_checks``."""
+    loans = _t(spark, root, LOANS)
+    defaults = replace_table(builders.build_defaults(loans), BUILD_DATABASE, "defaults")
+    replace_table(builders.default_violations(defaults, loans, _t(spark, root, BORROWERS)), BUILD_DATABASE, "defaults_checks")
+    return defaults
 
 
 def loan_summary_view(spark: SparkSession, root: str) -> DataFrame:
@@ -296,6 +317,7 @@ def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
 PUBLISH_DATABASE = "creditlake"
 LAYOUT_DATABASE = "creditlake_layout"
 REBUILD_DATABASE = "creditlake_rebuild"
+REPAIR_DATABASE = "creditlake_repaired"
 
 
 def publish_credit_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -303,11 +325,16 @@ def publish_credit_tables(spark: SparkSession, root: str) -> DataFrame:
     constraints, so the gate reports instead of stopping the publish."""
     return publish.publish_credit_tables(
         spark, _t(spark, root, BORROWERS), _t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS),
-        PUBLISH_DATABASE, location=scratch_path(spark, "published"), require_valid=False)
+        PUBLISH_DATABASE, require_valid=False)
+
+
+def repair_credit_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repair the given tables, publish the rows that stay and quarantine the others."""
+    return repair.repair_credit_tables(spark, _t(spark, root, BORROWERS), _t(spark, root, LOANS),
+                                       _t(spark, root, DEFAULT_EVENTS), REPAIR_DATABASE)
 
 
 def clustered_layout_write(spark: SparkSession, root: str) -> DataFrame:
-    publish.ensure_database(spark, LAYOUT_DATABASE, scratch_path(spark, "layouts"))
     tables = layout.write_clustered_tables(spark, _t(spark, root, LOANS), _t(spark, root, BORROWERS),
                                            _t(spark, root, DEFAULT_EVENTS), LAYOUT_DATABASE)
     return tables["loans"]
@@ -320,7 +347,7 @@ def rebuild_credit_dataset(spark: SparkSession, root: str) -> DataFrame:
     violations in the result instead of stopping the rebuild.
     """
     return rebuild.rebuild_credit_dataset(spark, _t(spark, root, APPLICATION_LINES), REBUILD_DATABASE,
-                                          require_valid=False, location=scratch_path(spark, "rebuilt"))
+                                          require_valid=False)
 
 
 # --- sketches -----------------------------------------------------------------------

@@ -7,8 +7,7 @@ groups. Rows are range-partitioned on (partition columns, sort columns) before t
 write, so one hot partition value is spread over several tasks instead of landing in a
 single writer, and each task writes a few sorted files.
 
-Tables are written as managed tables of a database; a rerun replaces the earlier
-layout. Reading back selects the original column order, since catalog tables list
+Tables are written as tables of a database; a rerun replaces the earlier layout. Reading back selects the original column order, since catalog tables list
 partition columns last.
 
 Directory names cannot tell an empty text from NULL, so directories are named by a copy
@@ -23,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditlake.sources.tables import new_location
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,6 +42,7 @@ def write_layout(df: DataFrame, database: str, layout: Layout) -> None:
     copies = {f"{c}_key": F.concat(F.lit("v"), F.col(c).cast("string")) for c in layout.partition_by}
     (df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(copies)
      .write.mode("overwrite").format("parquet").partitionBy(*copies)
+     .option("path", new_location(df.sparkSession, database, layout.table))
      .saveAsTable(f"{database}.{layout.table}"))
 
 

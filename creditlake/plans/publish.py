@@ -9,15 +9,14 @@ stored comment as the catalog reports it back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from creditlake.plans.builders import SUMMARY_COMMENT, SUMMARY_VIEW
-from creditlake.plans.checks import assert_constraints, constraint_summary
+from creditlake.plans.checks import constraint_summary, require_no_violations
+from creditlake.sources.tables import replace_table
 
-log = logging.getLogger(__name__)
+CONSTRAINT_REPORT = "constraint_report"
 
 # Table comments of the published tables.
 TABLE_COMMENTS = {
@@ -53,15 +52,10 @@ def _sql_text(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    where = f" LOCATION {_sql_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
-
-
 def write_described_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> None:
     """Replace ``database.table`` with ``df`` and attach its table and column comments."""
     name = f"`{database}`.`{table}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{table}")
+    replace_table(df, database, table)
     spark.sql(f"COMMENT ON TABLE {name} IS {_sql_text(TABLE_COMMENTS[table])}")
     for column, comment in COLUMN_COMMENTS[table].items():
         spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{column}` COMMENT {_sql_text(comment)}")
@@ -81,29 +75,26 @@ def stored_comments(spark: SparkSession, database: str, tables=tuple(TABLE_COMME
 
 
 def publish_tables(spark: SparkSession, customers: DataFrame, loans: DataFrame, defaults: DataFrame,
-                   database: str, location: str | None = None) -> DataFrame:
+                   database: str) -> DataFrame:
     """Write customers, loans and defaults as described tables of ``database``, without a gate."""
-    ensure_database(spark, database, location)
     for table, df in (("customers", customers), ("loans", loans), ("defaults", defaults)):
         write_described_table(spark, df, database, table)
     return stored_comments(spark, database)
 
 
 def publish_credit_tables(spark: SparkSession, customers: DataFrame, loans: DataFrame, defaults: DataFrame,
-                          database: str, location: str | None = None, require_valid: bool = True) -> DataFrame:
+                          database: str, require_valid: bool = True) -> DataFrame:
     """Gate, then publish customers, loans and defaults as described tables of ``database``.
 
-    With ``require_valid`` (the default) any violated constraint stops the publish with
-    :class:`~creditlake.plans.checks.ConstraintViolation`. Without it the violations are
-    logged and the tables are published as they are, for tables known to be dirty.
+    The number of violations of each of the nine keys, references and rules is stored first, in
+    the table ``constraint_report``. With ``require_valid`` (the default) any violation then stops
+    the publish with :class:`~creditlake.plans.checks.ConstraintViolation`; without it the tables
+    are published as they are, for tables known to be dirty.
     """
+    report = replace_table(constraint_summary(customers, loans, defaults), database, CONSTRAINT_REPORT)
     if require_valid:
-        assert_constraints(customers, loans, defaults).unpersist()
-    else:
-        bad = constraint_summary(customers, loans, defaults).where("violations > 0").collect()
-        for r in bad:  # at most nine rows
-            log.warning("publishing despite %s: %d violations", r["constraint_name"], r["violations"])
-    return publish_tables(spark, customers, loans, defaults, database, location)
+        require_no_violations(report)
+    return publish_tables(spark, customers, loans, defaults, database)
 
 
 # The stored summary view over the published tables: each loan with its customer, its

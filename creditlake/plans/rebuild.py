@@ -21,8 +21,6 @@ the row counts, the integrity checks and the published comments.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +30,6 @@ from creditlake.schemas import APPLICATION_FIELDS
 from creditlake.session import scratch_path
 from creditlake.sources import application_files
 
-log = logging.getLogger(__name__)
-
 
 def _store(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
@@ -55,8 +51,7 @@ def _wide_row(section: str, row: DataFrame) -> DataFrame:
 
 
 def rebuild_credit_dataset(spark: SparkSession, application_lines: DataFrame, database: str,
-                           seed: int = builders.DEFAULT_SEED, require_valid: bool = True,
-                           location: str | None = None) -> DataFrame:
+                           seed: int = builders.DEFAULT_SEED, require_valid: bool = True) -> DataFrame:
     """Rebuild, validate and publish the customer, loan and default tables into
     ``database`` from raw application lines; return the rebuild report.
 
@@ -88,15 +83,11 @@ def rebuild_credit_dataset(spark: SparkSession, application_lines: DataFrame, da
 
     # 4. validate
     gate = _store(spark, checks.constraint_summary(customers, loans, defaults), run, "constraints")
-    broken = gate.where(F.col("violations") > 0).collect()  # at most nine rows
-    if broken:
-        detail = ", ".join(f"{r['constraint_name']}={r['violations']}" for r in broken)
-        if require_valid:
-            raise checks.ConstraintViolation(f"constraint violations: {detail}")
-        log.warning("publishing despite constraint violations: %s", detail)
+    if require_valid:
+        checks.require_no_violations(gate)
 
     # 5. publish and define the view
-    comments = publish.publish_tables(spark, customers, loans, defaults, database, location)
+    comments = publish.publish_tables(spark, customers, loans, defaults, database)
     view = publish.define_summary_view(spark, database)
 
     # 6. verification reports over the published tables
