@@ -143,9 +143,12 @@ def train_on(docs: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Langu
     spread, go to the driver. Rows without text or language take no part.
     """
     known = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (known.select("doc_id", "lang").distinct().withColumn("_n", F.row_number().over(by_hash))
-           .where(F.col("_n") <= max_per_language).drop("_n"))
+    # A share of each language that holds several times the texts wanted, so that few rows are ranked.
+    share = F.lit(float((1 << 30) * 4 * max_per_language)) / F.col("count")
+    sizes = docs.sparkSession.createDataFrame(known.groupBy("lang").count().collect(), "lang string, count long")
+    likely = known.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    chosen = likely.withColumn("_n", F.row_number().over(by_hash)).where(F.col("_n") <= max_per_language)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +160,7 @@ def train_on(docs: DataFrame, max_per_language: int = MAX_PER_LANGUAGE) -> Langu
                     chosen.append(windows[i].tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(languages, pa.string()), pa.array(chosen, pa.binary())], ["lang", "window"])
 
-    rows = known.join(ids, ["doc_id", "lang"], "left_semi").select("text", "lang").mapInArrow(cut, "lang string, window binary")
+    rows = chosen.select("text", "lang").mapInArrow(cut, "lang string, window binary")
     rows = rows.orderBy("lang", "window").toArrow()
     windows = np.frombuffer(b"".join(rows.column("window").to_pylist()), np.uint8).reshape(-1, WINDOW)
     return train(windows, rows.column("lang").to_pylist())

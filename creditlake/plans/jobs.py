@@ -7,6 +7,7 @@ returns the job's result as a DataFrame, reading only what the job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
@@ -14,7 +15,7 @@ from creditlake.plans import (analytics, builders, cashflows, checks, history, l
                               rebuild, repair, reports)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
-                                       RECOVERY_PAYMENTS, read_table, replace_table)
+                                       RECOVERY_PAYMENTS, read_table, replace_table, table_path)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -277,6 +278,7 @@ def shuffled_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 BUILD_DATABASE = "creditlake_build"
+SUMMARY_DATABASE = "creditlake_summary"
 
 
 def build_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +306,9 @@ def build_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loan_summary_view(spark: SparkSession, root: str) -> DataFrame:
-    return builders.loan_summary(_t(spark, root, LOANS), _t(spark, root, BORROWERS), _t(spark, root, DEFAULT_EVENTS))
+    """Define the described view ``vw_loan_summary`` over the given tables and return its rows."""
+    sources = {"loans": LOANS, "customers": BORROWERS, "defaults": DEFAULT_EVENTS}
+    return publish.define_summary_view(spark, SUMMARY_DATABASE, {t: table_path(root, name) for t, name in sources.items()})
 
 
 def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -334,6 +338,15 @@ def repair_credit_tables(spark: SparkSession, root: str) -> DataFrame:
                                        _t(spark, root, DEFAULT_EVENTS), REPAIR_DATABASE)
 
 
+def indexed_loan_lookup(spark: SparkSession, root: str, customer_id: int | None = None, loan_intent: str = "VENTURE") -> DataFrame:
+    """All loans of one customer, by default the first real one (1 is a placeholder), and all of one purpose."""
+    loans = _t(spark, root, LOANS)
+    if customer_id is None:
+        customer_id = loans.where("customer_id > 1").agg(F.min("customer_id")).first()[0]
+    layout.write_loan_index(loans, LAYOUT_DATABASE)
+    return layout.look_up_loans(spark, LAYOUT_DATABASE, customer_id, loan_intent)
+
+
 def clustered_layout_write(spark: SparkSession, root: str) -> DataFrame:
     tables = layout.write_clustered_tables(spark, _t(spark, root, LOANS), _t(spark, root, BORROWERS),
                                            _t(spark, root, DEFAULT_EVENTS), LAYOUT_DATABASE)

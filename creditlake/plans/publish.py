@@ -101,7 +101,7 @@ def publish_credit_tables(spark: SparkSession, customers: DataFrame, loans: Data
 # default record if any, and the months part of its age (to the default date for a
 # defaulted loan with a record, else to today). Same rows as builders.loan_summary.
 SUMMARY_VIEW_SQL = """
-CREATE OR REPLACE VIEW `{db}`.`{view}` COMMENT {comment} AS
+CREATE OR REPLACE VIEW `{database}`.`{view}` COMMENT {comment} AS
 SELECT l.loan_id, l.customer_id, c.person_age, c.person_income, c.person_home_ownership,
        c.person_emp_length, c.credit_history_length, c.historical_default, c.region,
        l.loan_amnt, l.loan_intent, l.loan_grade, l.loan_int_rate, l.loan_percent_income,
@@ -111,13 +111,19 @@ SELECT l.loan_id, l.customer_id, c.person_age, c.person_income, c.person_home_ow
             CASE WHEN l.loan_status = 1 AND d.default_date IS NOT NULL
                  THEN CAST(d.default_date AS TIMESTAMP_NTZ)
                  ELSE CAST(current_date() AS TIMESTAMP_NTZ) END) % 12 AS INT) AS loan_age_months
-FROM `{db}`.`loans` l
-JOIN `{db}`.`customers` c ON l.customer_id = c.customer_id
-LEFT JOIN `{db}`.`defaults` d ON l.loan_id = d.loan_id
+FROM {loans} l
+JOIN {customers} c ON l.customer_id = c.customer_id
+LEFT JOIN {defaults} d ON l.loan_id = d.loan_id
 """
 
 
-def define_summary_view(spark: SparkSession, database: str) -> DataFrame:
-    """Store the described summary view over the published tables of ``database``."""
-    spark.sql(SUMMARY_VIEW_SQL.format(db=database, view=SUMMARY_VIEW, comment=_sql_text(SUMMARY_COMMENT)))
+def define_summary_view(spark: SparkSession, database: str, sources: dict[str, str] | None = None) -> DataFrame:
+    """Store the described summary view in ``database``, replacing an earlier one, and return its rows.
+
+    ``sources`` names the folders of the Parquet tables loans, customers and defaults; without it
+    the view reads the tables published in the same database.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    tables = {t: f"parquet.`{sources[t]}`" if sources else f"`{database}`.`{t}`" for t in TABLE_COMMENTS}
+    spark.sql(SUMMARY_VIEW_SQL.format(database=database, view=SUMMARY_VIEW, comment=_sql_text(SUMMARY_COMMENT), **tables))
     return spark.table(f"{database}.{SUMMARY_VIEW}")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.dates import add_calendar_months, months_part, whole_months_between
 from creditlake.operators.sketches import approx_quantiles
-from creditlake.plans import analytics, checks, jobs
+from creditlake.plans import analytics, builders, checks, jobs
 from creditlake.plans.reports import approx_unique_borrowers
+from creditlake.sources.application_files import load_application_files
+from creditlake.sources.tables import read_table
 from tests.conftest import data_dir
 
 # --- worked examples of the window analytics --------------------------------------------
@@ -164,9 +166,9 @@ LAZY_JOBS = ["grade_report", "portfolio_kpis", "default_rate_by_region", "vintag
              "months_to_default_by_term", "borrower_exposure", "top_borrowers_by_exposure", "staging_profile",
              "null_profile", "category_value_profile", "duplicate_application_rows", "constraint_summary",
              "integrity_report", "latest_default_record", "loan_summary_view", "salary_rank",
-             "loan_running_total", "previous_loan_amount", "loan_amount_moving_average", "build_customers",
-             "build_loans", "build_defaults", "load_application_files", "expected_loss_by_grade",
-             "vintage_default_curve"]
+             "loan_running_total", "previous_loan_amount", "loan_amount_moving_average", "expected_loss_by_grade",
+             "vintage_default_curve", "repayment_calendar", "default_book_by_month_end", "recovery_ledger_reconciliation",
+             "borrower_history_at_origination"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -176,6 +178,13 @@ def test_no_python_in_plans(spark, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+@pytest.mark.parametrize("build, table", [(builders.build_customers, "loan_applications"), (builders.build_loans, "loan_applications"),
+                                          (builders.build_defaults, "loans"), (load_application_files, "application_lines")])
+def test_no_python_in_what_is_stored(spark, build, table):
+    plan = build(read_table(spark, data_dir("sf0.001"), table))._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES)
+
+
 def test_null_profile_scans_once(spark):
     plan = jobs.null_profile(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
