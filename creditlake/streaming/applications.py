@@ -39,7 +39,8 @@ PROFILE = T.StructType([
 ])
 
 
-def _lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Application lines as their files land in ``source_dir``, each delivered file whole."""
     reader = spark.readStream.schema(APPLICATION_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,7 +56,7 @@ def ingest_application_stream(spark: SparkSession, source_dir: str, staging_dir:
         write_batch(application_line_rejects(batch), rejects_dir, batch_id)
         batch.unpersist()
 
-    query = (_lines_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(load)
+    query = (lines_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -99,7 +100,7 @@ def stream_application_profile(spark: SparkSession, source_dir: str, profile_dir
     def publish(per_file: DataFrame, batch_id: int) -> None:
         write_batch(profile_of_files(per_file), profile_dir, batch_id)
 
-    per_file = _per_file(_lines_stream(spark, source_dir, max_files_per_trigger))
+    per_file = _per_file(lines_stream(spark, source_dir, max_files_per_trigger))
     query = (per_file.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
