@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
 from creditlake.plans import (analytics, builders, cashflows, checks, history, layout, model, profiling, publish,
-                              rebuild, repair, reports)
+                              rebuild, repair, reports, versions)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
                                        RECOVERY_PAYMENTS, read_table, replace_table, table_path)
@@ -321,6 +321,7 @@ def loan_age_distribution(spark: SparkSession, root: str) -> DataFrame:
 PUBLISH_DATABASE = "creditlake"
 LAYOUT_DATABASE = "creditlake_layout"
 REBUILD_DATABASE = "creditlake_rebuild"
+VERSIONS_DATABASE = "creditlake_year_ends"
 REPAIR_DATABASE = "creditlake_repaired"
 
 
@@ -338,6 +339,12 @@ def repair_credit_tables(spark: SparkSession, root: str) -> DataFrame:
                                        _t(spark, root, DEFAULT_EVENTS), REPAIR_DATABASE)
 
 
+def publish_year_end_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the tables as they stood at the end of each year, every year's together."""
+    return versions.publish_year_end_versions(spark, _t(spark, root, BORROWERS), _t(spark, root, LOANS),
+                                              _t(spark, root, DEFAULT_EVENTS), VERSIONS_DATABASE)
+
+
 def indexed_loan_lookup(spark: SparkSession, root: str, customer_id: int | None = None, loan_intent: str = "VENTURE") -> DataFrame:
     """All loans of one customer, by default the first real one (1 is a placeholder), and all of one purpose."""
     loans = _t(spark, root, LOANS)
