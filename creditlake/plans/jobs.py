@@ -387,13 +387,25 @@ def approx_loan_amount_percent_rank(spark: SparkSession, root: str) -> DataFrame
 # --- default model ---------------------------------------------------------------------
 
 
-def default_probability_model(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of default per application, fitted on even ids and checked on odd ids."""
+MODEL_DATABASE = "creditlake_model"
+
+
+def _scored_applications(spark: SparkSession, root: str) -> DataFrame:
     return model.default_probability_model(_t(spark, root, LOAN_APPLICATIONS), model.held_out_by_odd_id())
 
 
+def default_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of default per application, fitted on even ids and stored.
+
+    The area under the ROC curve and the mean probability over the odd ids are stored beside it,
+    in ``default_model_report``.
+    """
+    scored = replace_table(_scored_applications(spark, root), MODEL_DATABASE, "application_scores")
+    replace_table(model.evaluate(scored.where(model.held_out_by_odd_id())).table(spark), MODEL_DATABASE, "default_model_report")
+    return scored
+
+
 def default_probability_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Mean predicted probability against observed default share per score decile, on the
     held-out applications (odd ids) of the default model."""
-    scored = default_probability_model(spark, root)
-    return model.calibration_by_decile(scored, model.held_out_by_odd_id())
+    return model.calibration_by_decile(_scored_applications(spark, root), model.held_out_by_odd_id())

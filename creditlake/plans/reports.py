@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.dates import whole_months_between
 from creditlake.functions.money import default_rate_pct, exact_mean, ratio_pct
+from creditlake.operators.latest import latest_per_key
 
 
 def grade_report(loans: DataFrame, by: str = "loan_grade") -> DataFrame:
@@ -209,61 +210,57 @@ def months_to_default_by_term(events: DataFrame, loans: DataFrame) -> DataFrame:
 def expected_loss_by_grade(loans: DataFrame, events: DataFrame) -> DataFrame:
     """Expected loss per grade: exposure × probability of default × loss given default.
 
-    Probability of default is the grade's default rate (percent, two places) and loss
-    given default the grade's net loss over outstanding balance (percent, two places),
-    over default records paired with the loan rows of their loan id, counting records
-    whose balance and recovery are both known. Exposure is the grade's total principal.
-    expected_loss = exposure × default_rate_pct × loss_given_default_pct ÷ 10 000,
-    rounded half away from zero to cents in exact decimal arithmetic; NULL when the
-    grade has no such default record. Both sides are reduced per grade (and per loan
-    id for the pairing) before any join, so one grade or loan holding a third of the
-    rows is one row in the join.
+    Exposure is the grade's total principal, probability of default its share of loan rows with
+    status 1. Loss given default is net loss over outstanding balance, over the latest record of
+    each loan where both amounts are known, once for each loan row of its id. The percentages are
+    shown with two places, but the loss comes from the unrounded shares; it is NULL when the grade
+    has no such record. Both sides are reduced per grade, and per loan id for the pairing, before
+    any join, so one grade or loan holding a third of the rows is one row in the join.
     """
     per_grade = loans.groupBy("loan_grade").agg(
         F.count(F.lit(1)).alias("loan_count"),
         F.sum("loan_amnt").cast("decimal(22,2)").alias("exposure"),
-        F.sum("loan_status").cast("long").alias("_defaults"))
-    both = F.col("outstanding_balance").isNotNull() & F.col("recovered_amount").isNotNull()
-    ev = events.groupBy("loan_id").agg(
-        F.sum(F.when(both, F.col("outstanding_balance"))).alias("_ob"),
-        F.sum(F.when(both, F.col("outstanding_balance") - F.col("recovered_amount"))).alias("_net"))
+        F.count_if(F.col("loan_status") == 1).alias("_defaults"))
+    ev = (latest_per_key(events.select("loan_id", "recorded_at", "outstanding_balance", "recovered_amount"), "loan_id", "recorded_at")
+          .where("outstanding_balance is not null and recovered_amount is not null"))
     ln = loans.groupBy("loan_id", "loan_grade").agg(F.count(F.lit(1)).alias("_m"))
     m = F.col("_m").cast("decimal(20,0)")
     losses = (ev.join(ln, "loan_id", "inner").groupBy("loan_grade")
-              .agg(F.sum(F.col("_ob") * m).alias("_ob"), F.sum(F.col("_net") * m).alias("_net")))
-    g = per_grade.join(losses, per_grade["loan_grade"].eqNullSafe(losses["loan_grade"]), "left").select(
+              .agg(F.sum(F.col("outstanding_balance") * m).alias("_ob"),
+                   F.sum((F.col("outstanding_balance") - F.col("recovered_amount")) * m).alias("_net")))
+    share = F.try_divide(F.col("_defaults").cast("double"), F.col("loan_count")) * F.try_divide(F.col("_net").cast("double"), F.col("_ob").cast("double"))
+    return per_grade.join(losses, per_grade["loan_grade"].eqNullSafe(losses["loan_grade"]), "left").select(
         per_grade["loan_grade"], "loan_count", "exposure",
         default_rate_pct(F.col("_defaults"), F.col("loan_count")).alias("default_rate_pct"),
-        ratio_pct(F.col("_net"), F.col("_ob"), 2, "decimal(9,2)").alias("loss_given_default_pct"))
-    product = F.col("exposure") * F.col("default_rate_pct") * F.col("loss_given_default_pct")
-    cents = (F.round(product, -2) / F.lit(10000)).cast("decimal(22,2)")
-    return g.withColumn("expected_loss", cents)
+        ratio_pct(F.col("_net"), F.col("_ob"), 2, "decimal(9,2)").alias("loss_given_default_pct"),
+        F.round(F.col("exposure").cast("double") * share, 2).cast("decimal(22,2)").alias("expected_loss"))
 
 
 def vintage_default_curve(loans: DataFrame, events: DataFrame) -> DataFrame:
     """Cumulative default rate by months on book for each origination year (vintage).
 
-    A loan row defaults at the whole calendar months from its origination to the first
-    default date recorded for its loan id. Per vintage and months on book: the loan
+    A loan row defaults at the whole calendar months from its origination to the default
+    date in the latest record of its loan id. Per vintage and months on book: the loan
     rows defaulting then, their running total over months on book, the vintage's loan
-    rows (with a known origination date) and the running total as a percentage of them.
+    rows (with a known origination date) and the running total as a percentage of them. A
+    vintage without defaults has one row, at 0 months.
 
-    Default records are reduced to one first date per loan id and loans to a count per
+    Default records are reduced to one date per loan id and loans to a count per
     (loan id, origination date) before joining; the running window is partitioned by
     vintage and spans only the months that occur, so it stays small whatever the data.
     """
-    first = (events.where(F.col("default_date").isNotNull())
-             .groupBy("loan_id").agg(F.min("default_date").alias("_first")))
+    current = (latest_per_key(events.select("loan_id", "recorded_at", "default_date"), "loan_id", "recorded_at")
+               .where("default_date is not null").select("loan_id", "default_date"))
     dated = loans.where(F.col("origination_date").isNotNull())
     ln = dated.groupBy("loan_id", "origination_date").agg(F.count(F.lit(1)).alias("_m"))
     year = F.year("origination_date").cast("int").alias("vintage_year")
-    per_month = (ln.join(first, "loan_id", "inner")
-                 .groupBy(year, whole_months_between(F.col("origination_date"), F.col("_first")).alias("months_on_book"))
+    per_month = (ln.join(current, "loan_id", "inner")
+                 .groupBy(year, whole_months_between(F.col("origination_date"), F.col("default_date")).alias("months_on_book"))
                  .agg(F.sum("_m").cast("long").alias("new_defaults")))
     sizes = dated.groupBy(year).agg(F.count(F.lit(1)).alias("vintage_loans"))
     w = Window.partitionBy("vintage_year").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
     curve = per_month.withColumn("cumulative_defaults", F.sum("new_defaults").over(w).cast("long"))
-    return (curve.join(sizes, "vintage_year", "inner")
+    return (sizes.join(curve, "vintage_year", "left").fillna(0, ["months_on_book", "new_defaults", "cumulative_defaults"])
             .select("vintage_year", "months_on_book", "new_defaults", "cumulative_defaults", "vintage_loans",
                     default_rate_pct(F.col("cumulative_defaults"), F.col("vintage_loans"))
                     .alias("cumulative_default_rate_pct")))

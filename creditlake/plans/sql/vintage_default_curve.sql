@@ -1,11 +1,12 @@
 -- Cumulative default rate by whole calendar months on book per origination year; a loan
--- row defaults at the first default date recorded for its loan id.
+-- row defaults at the default date in the latest record of its loan id.
 WITH f AS (
-  SELECT loan_id, MIN(default_date) AS t FROM default_events WHERE default_date IS NOT NULL GROUP BY loan_id),
+  SELECT loan_id, default_date AS t FROM default_events
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY recorded_at DESC, default_date DESC NULLS LAST) = 1),
 p AS (
   SELECT CAST(date_part('year', l.origination_date) AS INTEGER) AS vintage_year,
          CAST(l.origination_date AS TIMESTAMP) AS s, f.t
-  FROM loans l JOIN f ON l.loan_id = f.loan_id WHERE l.origination_date IS NOT NULL),
+  FROM loans l JOIN f ON l.loan_id = f.loan_id WHERE l.origination_date IS NOT NULL AND f.t IS NOT NULL),
 m AS (
   SELECT vintage_year,
          CAST(CASE WHEN t >= s THEN date_part('year', age(t, s)) * 12 + date_part('month', age(t, s))
@@ -21,7 +22,8 @@ c AS (
 v AS (
   SELECT CAST(date_part('year', origination_date) AS INTEGER) AS vintage_year, COUNT(*) AS vintage_loans
   FROM loans WHERE origination_date IS NOT NULL GROUP BY 1)
-SELECT c.vintage_year, c.months_on_book, c.new_defaults, c.cumulative_defaults, v.vintage_loans,
-       CAST(((20000 * c.cumulative_defaults + v.vintage_loans) // (2 * v.vintage_loans)) / 100.0 AS DECIMAL(7,2))
+SELECT v.vintage_year, coalesce(c.months_on_book, 0) AS months_on_book, coalesce(c.new_defaults, 0) AS new_defaults,
+       coalesce(c.cumulative_defaults, 0) AS cumulative_defaults, v.vintage_loans,
+       CAST(((20000 * coalesce(c.cumulative_defaults, 0) + v.vintage_loans) // (2 * v.vintage_loans)) / 100.0 AS DECIMAL(7,2))
          AS cumulative_default_rate_pct
-FROM c JOIN v ON c.vintage_year = v.vintage_year
+FROM v LEFT JOIN c ON c.vintage_year = v.vintage_year

@@ -4,7 +4,7 @@
 file arrives whole within one landed Parquet file, so each micro-batch holds whole
 files; ``foreachBatch`` applies the batch load's rules to it (a file with any invalid
 line contributes nothing) and appends the accepted rows to the staging table and the
-invalid lines to a quarantine table, each micro-batch exactly once.
+rejected files, whole, to a quarantine table, each micro-batch exactly once.
 
 ``stream_application_profile`` keeps the staging profile current. The stream
 aggregates, per file, its data lines, invalid lines, age and amount ranges and summed
@@ -15,14 +15,13 @@ whichever batch its lines came in. The state has one small row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.functions.money import default_rate_pct
 from creditlake.schemas import APPLICATION_LINES, STAGED_LINES
-from creditlake.sources.application_files import (application_line_rejects, load_application_files,
-                                                  parse_lines)
+from creditlake.sources.application_files import load_application_files, parse_lines, rejected_file_lines
 from creditlake.streaming.batch_output import read_batches, write_batch
 
 REJECTS = T.StructType([
@@ -53,7 +52,7 @@ def ingest_application_stream(spark: SparkSession, source_dir: str, staging_dir:
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         write_batch(load_application_files(batch), staging_dir, batch_id)
-        write_batch(application_line_rejects(batch), rejects_dir, batch_id)
+        write_batch(rejected_file_lines(batch), rejects_dir, batch_id)
         batch.unpersist()
 
     query = (lines_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(load)
@@ -66,8 +65,8 @@ def staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
     return read_batches(spark, staging_dir, STAGED_LINES)
 
 
-def rejected_lines(spark: SparkSession, rejects_dir: str) -> DataFrame:
-    """The quarantined lines appended by :func:`ingest_application_stream`."""
+def rejected_files(spark: SparkSession, rejects_dir: str) -> DataFrame:
+    """All lines of the rejected files set aside by :func:`ingest_application_stream`."""
     return read_batches(spark, rejects_dir, REJECTS)
 
 
@@ -107,7 +106,9 @@ def stream_application_profile(spark: SparkSession, source_dir: str, profile_dir
 
 
 def current_profile(spark: SparkSession, profile_dir: str) -> DataFrame:
-    """The profile written by the most recent trigger."""
-    snapshots = spark.read.schema(PROFILE).parquet(profile_dir)
-    written = F.col("_metadata.file_modification_time")
-    return snapshots.orderBy(written.desc(), F.desc("total_records")).limit(1).select(*PROFILE.fieldNames())
+    """The profile written by the most recent trigger: the last batch of the stream that wrote last."""
+    snapshots = spark.read.schema(T.StructType([*PROFILE.fields, T.StructField("batch", T.StringType())])).parquet(profile_dir)
+    stream, number = F.regexp_extract("batch", "^(.*)-", 1), F.regexp_extract("batch", r"(\d+)$", 1).cast("long")
+    last_write = F.max(F.col("_metadata.file_modification_time")).over(Window.partitionBy(stream))
+    latest = snapshots.select("*", last_write.alias("_written"), number.alias("_number"))
+    return latest.orderBy(F.desc("_written"), F.desc("_number")).limit(1).select(*PROFILE.fieldNames())

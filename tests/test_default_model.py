@@ -41,6 +41,9 @@ def test_held_out_quality(spark, scale):
     probs = held["default_probability"].to_numpy()
     assert brute_force_auc(labels, probs) >= 0.75
     assert abs(probs.mean() - labels.mean()) <= 0.02
+    report = spark.table(f"{jobs.MODEL_DATABASE}.default_model_report").first()
+    assert report["rows"] == len(labels) and report["area_under_roc"] == pytest.approx(brute_force_auc(labels, probs), abs=1e-3)
+    assert report["mean_probability"] == pytest.approx(probs.mean())
 
 
 def test_odd_rows_scored_and_equal_inputs_equal_scores(spark):

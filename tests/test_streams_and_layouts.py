@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from creditlake.plans import layout
+from creditlake.sources.application_files import application_line_rejects
+from creditlake.sources.tables import read_table
 from creditlake.streaming import applications, default_feed
 from tests.conftest import data_dir
 
@@ -51,6 +55,11 @@ def test_loader_repeats_a_batch_but_adds_what_a_new_checkpoint_brings(spark, scr
     staging, rejects, checkpoint = (f"{scratch_dir}/{name}" for name in ("staging", "rejects", "checkpoint"))
     applications.ingest_application_stream(spark, source, staging, rejects, checkpoint)
     before = _rows(applications.staged_rows(spark, staging))
+    lines = read_table(spark, data_dir("odd"), "application_lines")
+    aside = applications.rejected_files(spark, rejects)
+    loaded = {r[0] for r in applications.staged_rows(spark, staging).select("file_id").distinct().collect()}
+    assert _rows(aside.drop("reason")) == _rows(lines.where(~F.col("file_id").isin(loaded)).join(
+        application_line_rejects(lines).select("file_id").distinct(), "file_id", "left_semi").select("file_id", "file_name", "line_no", "line"))
     applications.ingest_application_stream(spark, source, staging, rejects, _without_last_commit(checkpoint))
     assert before and _rows(applications.staged_rows(spark, staging)) == before
     applications.ingest_application_stream(spark, source, staging, rejects, f"{scratch_dir}/new-checkpoint")
