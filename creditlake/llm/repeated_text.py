@@ -29,8 +29,6 @@ from creditlake.llm.text_hash import mixed, prefix_sums, span_hashes
 LENGTH, ANCHOR_BYTES = 200, 100
 #: Runs of one anchor that are compared in one place; those of more common anchors are dealt by window.
 RUNS_TOGETHER = 20_000
-#: Rows that are sent to every task; longer lists are shuffled.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,9 +77,8 @@ def _runs(docs: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
 
 
 def _joined(docs: DataFrame, per_row: DataFrame, how: str) -> DataFrame:
-    """docs with per_row, which is sent to the tasks if it is short enough."""
-    per_row = staged(per_row, "per-text")
-    return docs.join(F.broadcast(per_row) if per_row.count() <= MAX_BROADCAST_ROWS else per_row, "row", how)
+    """docs with per_row, stored first so that Spark knows its size and joins accordingly."""
+    return docs.join(staged(per_row, "per-text"), "row", how)
 
 
 def _edge_spans(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 
 from creditlake.session import scratch_path
 
+#: Spark's setting to remove a query's shuffle files when the query ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once as Parquet under the session's checkpoint folder and read it back.
 
-    Readers of the result never recompute df, and no executor holds the only copy.
+    Readers of the result never recompute df, and no executor holds the only copy. What was
+    shuffled to compute it is therefore removed as soon as it is written, not kept until the end.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, purpose), spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
