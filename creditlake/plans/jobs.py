@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import (analytics, builders, cashflows, checks, history, layout, model, profiling, publish,
+from creditlake.plans import (analytics, attributes, builders, cashflows, checks, history, layout, model, profiling, publish,
                               rebuild, repair, reports, versions)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
@@ -178,6 +178,14 @@ def category_value_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.category_value_profile(_t(spark, root, LOAN_APPLICATIONS))
 
 
+def scorecard_attribute_strength(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.scorecard_attribute_strength(_t(spark, root, LOAN_APPLICATIONS))
+
+
+def application_drift(spark: SparkSession, root: str) -> DataFrame:
+    return attributes.application_drift(_t(spark, root, LOAN_APPLICATIONS), _t(spark, root, APPLICATION_LINES))
+
+
 # --- validation ---------------------------------------------------------------------
 
 def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
