@@ -21,6 +21,11 @@ def whole_months_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MONTH", as_ntz(start), as_ntz(end)).cast("int")
 
 
+def month_number(day: Column) -> Column:
+    """Calendar months since year 0."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
 def months_part(total_months: Column) -> Column:
     """The months field of an age: ``T - 12·trunc(T/12)``, so 26 gives 2 and −26 gives −2."""
     return (total_months % F.lit(12)).cast("int")

@@ -11,17 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlake.functions.dates import whole_months_between
+from creditlake.functions.dates import month_number, whole_months_between
 from creditlake.functions.money import ratio_pct
 
 MONEY = "decimal(22,2)"
 
 
-def _month(day: Column) -> Column:
-    """Calendar months since year 0."""
-    return F.year(day) * 12 + F.month(day) - 1
-
-
 def _first_day(month: Column) -> Column:
     return F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))
 
@@ -45,7 +40,7 @@ def default_book_by_month_end(events: DataFrame) -> DataFrame:
     """
     amounts = ("outstanding_balance", "recovered_amount")
     state = F.max(F.struct("recorded_at", *amounts)).alias("state")
-    monthly = events.where("recorded_at is not null").groupBy("loan_id", _month(F.col("recorded_at")).alias("month")).agg(state)
+    monthly = events.where("recorded_at is not null").groupBy("loan_id", month_number(F.col("recorded_at")).alias("month")).agg(state)
     before = F.lag("state").over(Window.partitionBy("loan_id").orderBy("month"))
     steps = monthly.withColumn("before", before)
     is_new = F.col("before").isNull()
@@ -73,9 +68,9 @@ def repayment_calendar(loans: DataFrame, events: DataFrame) -> DataFrame:
     with what changes in their first month, after their last payment and after their term.
     """
     latest = events.groupBy("loan_id").agg(F.max(F.struct("recorded_at", "default_date")).alias("r"))
-    defaulted = latest.select("loan_id", _month(F.col("r.default_date")).alias("default_month"))
+    defaulted = latest.select("loan_id", month_number(F.col("r.default_date")).alias("default_month"))
     due = loans.where("origination_date is not null and monthly_payment is not null and loan_term_months > 0")
-    due = due.select("loan_id", "loan_status", "monthly_payment", _month(F.col("origination_date")).alias("start"), F.col("loan_term_months").alias("term"))
+    due = due.select("loan_id", "loan_status", "monthly_payment", month_number(F.col("origination_date")).alias("start"), F.col("loan_term_months").alias("term"))
     paid_until = F.least(F.col("start") + F.col("term"), F.greatest("start", "default_month"))
     schedules = (due.where("loan_status = 1").join(defaulted, "loan_id", "left")
                  .withColumn("paid_until", F.when(F.col("default_month").isNull(), F.col("start") + F.col("term")).otherwise(paid_until)).drop("default_month"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import (analytics, attributes, builders, cashflows, checks, history, layout, model, profiling, publish,
+from creditlake.plans import (analytics, attributes, builders, cashflows, checks, forecast, history, layout, model, profiling, publish,
                               rebuild, repair, reports, versions)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
@@ -135,6 +135,14 @@ def borrower_history_at_origination(spark: SparkSession, root: str) -> DataFrame
     return history.borrower_history_at_origination(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
 
 
+def lifetime_default_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.lifetime_default_forecast(_t(spark, root, LOANS), _t(spark, root, DEFAULT_EVENTS))
+
+
+def portfolio_loss_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.portfolio_loss_distribution(_t(spark, root, LOANS), latest_default_record(spark, root))
+
+
 # --- loading raw application files ------------------------------------------------
 
 STAGING_DATABASE = "creditlake_staging"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from decimal import Decimal
 
@@ -36,6 +37,12 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
+def _same(a: tuple, b: tuple) -> bool:
+    """Equal values, floats up to the order in which they were summed."""
+    return all(math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9) if isinstance(x, float) and isinstance(y, float) else x == y
+               for x, y in zip(a, b, strict=True))
+
+
 def assert_same_rows(spark_df, con, sql: str) -> None:
     rel = con.sql(sql)
     want_cols = [c for c in rel.columns]
@@ -43,5 +50,5 @@ def assert_same_rows(spark_df, con, sql: str) -> None:
     got = normalized(tuple(r) for r in spark_df.collect())
     want = normalized(rel.fetchall())
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
     assert not diff, diff[:5]
