@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from creditlake.operators.latest import latest_per_key
 from creditlake.operators.sketches import approx_percent_rank, approx_quantiles
-from creditlake.plans import (analytics, attributes, builders, cashflows, checks, forecast, history, layout, model, profiling, publish,
-                              rebuild, repair, reports, versions)
+from creditlake.plans import (analytics, attributes, builders, cashflows, checks, forecast, history, layout, model, origination_model, profiling,
+                              publish, rebuild, repair, reports, versions)
 from creditlake.sources import application_files
 from creditlake.sources.tables import (APPLICATION_LINES, BORROWERS, DEFAULT_EVENTS, EMPLOYEES, LOAN_APPLICATIONS, LOANS,
                                        RECOVERY_PAYMENTS, read_table, replace_table, table_path)
@@ -425,3 +425,14 @@ def default_probability_calibration(spark: SparkSession, root: str) -> DataFrame
     """Mean predicted probability against observed default share per score decile, on the
     held-out applications (odd ids) of the default model."""
     return model.calibration_by_decile(_scored_applications(spark, root), model.held_out_by_odd_id())
+
+
+def default_probability_at_origination(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of default within a year for each loan granted since 2022, from what was known then.
+
+    The quality per year of origination is stored beside it, in ``origination_model_report``.
+    """
+    events = _t(spark, root, DEFAULT_EVENTS)
+    scored = replace_table(origination_model.default_probability_at_origination(_t(spark, root, LOANS), events), MODEL_DATABASE, "origination_scores")
+    replace_table(origination_model.quality_by_year(scored, events), MODEL_DATABASE, "origination_model_report")
+    return scored

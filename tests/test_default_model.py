@@ -67,7 +67,7 @@ def test_label_variants_map_to_one_label(spark):
     # Made-up applications for the test: one label written in several ways.
     rows = [(1, "RENT"), (2, " rent"), (3, "Rent "), (4, "RENT - free text"), (5, None), (6, "")]
     df = spark.createDataFrame(rows, "application_id bigint, person_home_ownership string")
-    keys = df.select("application_id", model._label_key("person_home_ownership").alias("k")).toPandas()
+    keys = df.select("application_id", model.label_key("person_home_ownership").alias("k")).toPandas()
     assert keys.set_index("application_id")["k"].to_dict() == {1: "RENT", 2: "RENT", 3: "RENT", 4: "RENT - FREE TEXT",
                                                                 5: None, 6: ""}
 
