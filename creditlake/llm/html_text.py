@@ -26,21 +26,26 @@ RUN_TOKENS = 8
 DROPPED = frozenset(
     "head title script style noscript template svg nav footer aside form button select textarea iframe object menu dialog".split()
 )
-#: Whole names in class, id or role that mark menus, notices, adverts and comments.
-DROPPED_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu nav "
-    "navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe "
-    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-consent cookie-notice main-menu main-nav "
-    "nav-menu newsletter-signup related-articles related-posts share-buttons site-footer site-nav social-share".split()
+#: A class, id or role marks menus, headers, notices, adverts, forms or comments if it consists of these words,
+_MARKS = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs buttons comment comments consent cookie cookies footer "
+    "masthead menu nav navbar navigation newsletter notice notices popup promo sidebar sponsored subscribe".split()
+)
+#: alone or with these, which say only where or in what they are.
+_PLACES = frozenset(
+    "area bar block bottom box container content form global inner left list main module outer page panel right section share "
+    "signup site slot social thread top user users widget wrap wrapper".split()
 )
 #: Elements whose content is no part of the page as shown, and names of those whose articles are comments.
 _INERT = frozenset("head title script style noscript template svg select textarea iframe object".split())
-_COMMENTS = frozenset("comment comments comment-list comments-area".split())
+_COMMENTS = frozenset({"comment", "comments"})
 #: Elements whose text is a block of its own.
 BLOCKS = frozenset(
     "address article blockquote body dd div dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hr li main ol p pre section table "
     "td th tr ul".split()
 )
+#: Tags at which a block ends: the elements dropped beside these lie within a line of text.
+_BREAKS = BLOCKS | frozenset("head title nav footer aside form menu dialog".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 #: Elements that a stray end tag inside them does not close.
@@ -71,6 +76,17 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 
 
+def _marks(attributes: str | None, in_article: bool) -> set[str]:
+    """Words by which an element's class, id or role marks it as no part of the text; `header` is one outside articles."""
+    marks, found = _MARKS if in_article else _MARKS | {"header"}, set()
+    for value in _NAMES.findall(attributes or ""):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split("[-_]+", name)) - {""}
+            if words & marks and words <= marks | _PLACES:
+                found |= words & marks
+    return found
+
+
 def _close(opened: list[str], names: frozenset | set, within: frozenset | tuple) -> None:
     """Close the innermost open element of these names, and all inside it, unless one of `within` is around it first."""
     for i in range(len(opened) - 1, -1, -1):
@@ -148,15 +164,14 @@ def _parsed(html: str, kept: set[int]) -> tuple[list[str], list[str], set[int],
         dropped = ""
         if name == "br":
             block.append(" ")
-        if name in BLOCKS or name in DROPPED:
+        if name in _BREAKS:
             end_block()
         if name in ("article", "main"):
             article = max(0, article + (-1 if closing else 1))
             own_article = own_article or name == "article"
         elif opens and name not in ("html", "body"):
-            named = {w for v in _NAMES.findall(attributes or "") for w in v.strip("\"'").lower().split()}
-            if markup.start() not in kept and (name in DROPPED or name == "header" and not article or named & DROPPED_NAMES):
-                end_block()
+            named = _marks(attributes, article > 0)
+            if markup.start() not in kept and (name in DROPPED or name == "header" and not article or named):
                 dropped, depth, start = name, len(opened), markup.start()
                 may_hold = () if name in _INERT else ("main",) if named & _COMMENTS else ("main", "article")
         if opens and (name in _TRACKED or dropped):

@@ -100,12 +100,12 @@ def test_dropped_elements_end_where_html_implies_it():
         "<article><p class=notice>x</article><article><p>Real</article>": ["Real"],
         "<article><div><section class=ad>x<div>y</div></div><p>Real</article>": ["Real"],
         "<article><p>One <span class=ad>x<p>Real</article>": ["One", "Real"],
-        "<article><p>One <span class=ad>x <span>y</span> z</span>two</article>": ["One", "two"],
+        "<article><p>One <span class=ad>x <span>y</span> z</span>two</article>": ["One two"],
         "<article><ul><li class=ad>x<ul><li>y</ul>z<li>Real</ul></article>": ["Real"],
         "<article><dl><dt class=ad>x<dd>Real<dd class=ad>y<dt>more</dl></article>": ["Real", "more"],
         "<article><table><tr><td class=ad>x<td>Real<tr class=ad><td>y<td>z<tr><td>more</table></article>": ["Real", "more"],
         "<article><table><tr><td class=ad>x</table>Real</article>": ["Real"],
-        "<head><title>T</title><meta a=b><body><article>Real <svg/>text</article>": ["Real", "text"],
+        "<head><title>T</title><meta a=b><body><article>Real <svg/>text</article>": ["Real text"],
     }
     assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
 
@@ -124,6 +124,25 @@ def test_wrappers_and_sections_with_marked_words_keep_the_article():
     assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
 
 
+def test_what_lies_within_a_line_does_not_split_it():
+    pages = {
+        "<article><p>Press <button>OK</button> to go on</p></article>": ["Press to go on"],
+        "<article><p>One<script>x</script>, two <svg><path/></svg>and <select><option>x</select>three</article>": ["One, two and three"],
+        "<article>One<nav>x</nav>two<form>y</form>three</article>": ["One", "two", "three"],
+    }
+    assert {html: html_text.page_blocks(html)[0] for html in pages} == pages
+
+
+def test_marks_count_under_compound_names():
+    names = "comments-section user-comments cookie-bar advert-box site-notice ad_slot comment-list share-buttons nav-menu newsletter-signup"
+    for name in names.split():
+        assert html_text.page_blocks(f"<article>Real<div class='{name}'>x</div></article>")[0] == ["Real"], name
+    for name in ("related", "related-work", "main", "content", "social", "no-footer", "notice-period", "site-content", "header"):
+        assert html_text.page_blocks(f"<article>Real<div class='{name}'>text</div></article>")[0] == ["Real", "text"], name
+    for name in ("header", "site-header", "masthead"):
+        assert html_text.page_blocks(f"<div class='{name}'>x</div><div>Real</div>")[1] == ["Real"], name
+
+
 def test_runs_that_a_host_repeats_are_cut(spark):
     shared = "welcome to the site of all things great and small"
     rows = [(i, f"http://h.test/{i}", f"<div>{shared}</div><div>{i} is a page with its own words</div>") for i in range(3)]
