@@ -29,9 +29,11 @@ MAX_PER_CLASS = 1500
 EPOCHS = 400
 LEARNING_RATE = 1.0
 #: Gradients well under this move an n-gram little, so rare ones stay near zero.
-EPSILON = 1e-3
-#: N-grams whose frequencies in the two classes differ by fewer standard errors keep no vector.
-MIN_EVIDENCE = 8.0
+EPSILON = 1e-4
+#: N-grams whose frequencies in the two classes differ by fewer standard errors are noise and keep no vector.
+MIN_EVIDENCE = 2.0
+#: Standard errors at which an n-gram counts half; the less evidence, the more it is shrunk.
+PRIOR_EVIDENCE = 12.0
 #: Distinct words whose score a task remembers at a time.
 CACHED_WORDS = 500_000
 WORD = re.compile(r"[^\W_]+")
@@ -97,9 +99,12 @@ def train(texts: list[str], labels: list[int], toxic_share: float = 0.5, epochs:
     of_word, share = np.repeat(np.arange(n_words), sizes), np.repeat(1 / sizes, sizes)
     y = np.array(labels, float)
     balance = np.where(y == 1, toxic_share / (y == 1).sum(), (1 - toxic_share) / (y == 0).sum())
-    frequent = _evidence(gram, of_word, word, row, y) >= MIN_EVIDENCE
-    of_word, share = of_word[frequent], share[frequent]
-    used, gram = np.unique(gram[frequent], return_inverse=True)
+    evidence = _evidence(gram, of_word, word, row, y)
+    telling = evidence >= MIN_EVIDENCE
+    of_word, evidence = of_word[telling], evidence[telling] ** 2
+    shrunk = evidence / (evidence + PRIOR_EVIDENCE**2)
+    share = share[telling] * shrunk
+    used, first_at, gram = np.unique(gram[telling], return_index=True, return_inverse=True)
 
     random = np.random.default_rng(seed)
     # The table of n-gram vectors, the softmax's difference of class vectors, and its bias.
@@ -121,7 +126,7 @@ def train(texts: list[str], labels: list[int], toxic_share: float = 0.5, epochs:
             parameters[k] = parameters[k] - LEARNING_RATE * change
     table, softmax, bias = parameters
     weights = np.zeros(BUCKETS, np.float32)
-    weights[used] = table @ softmax
+    weights[used] = (table @ softmax) * shrunk[first_at]
     return ToxicityModel(weights, float(bias[0]))
 
 

@@ -195,3 +195,19 @@ def test_toxicity_generalises_to_unseen_spellings(docs_of):
     assert all(0 <= s <= 1 for s in scores.values())
     assert toxicity.without_toxic(docs, model).columns == docs.columns
     assert toxicity.train([], []).bias < 0
+
+
+def test_rare_toxic_words_are_recognised():
+    # Invented words stand for insults; "zorbakul" is in 2% of the toxic texts only.
+    rng = random.Random(2)
+    text = lambda word: " ".join([*rng.choices(words(1, 300), k=38), word])
+    bad = [text("zorbakul") for _ in range(20)] + [text("grumflit") for _ in range(980)]
+    clean = [text("w1x1") for _ in range(500)] + [text(rng.choice(words(1, 300))) for _ in range(500)]
+    model = toxicity.train(clean + bad, [0] * 1000 + [1] * 1000, 0.12)
+
+    def is_toxic(text: str) -> bool:
+        found = toxicity.words_of(text)
+        return model.bias + sum(map(model.word_weight, found)) / len(found) >= 0
+
+    assert sum(is_toxic(text("zorbakul")) for _ in range(50)) >= 45
+    assert not any(is_toxic(text(rng.choice(words(1, 300)))) for _ in range(50))
