@@ -15,7 +15,7 @@ from creditlake.operators.copies import with_occurrence
 from creditlake.operators.quality import key_violations, reference_violations, union_all, violates
 from creditlake.plans.checks import RULES
 from creditlake.plans.publish import publish_credit_tables
-from creditlake.session import scratch_path
+from creditlake.session import stored
 from creditlake.sources.tables import replace_table
 
 PUBLISHED = "PUBLISHED"
@@ -23,9 +23,7 @@ OUTCOME = "_outcome"
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "repair")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored(df, "repair")
 
 
 def _judged_alone(df: DataFrame, rules: tuple[str, ...]) -> DataFrame:
@@ -42,8 +40,11 @@ def _open(df: DataFrame) -> DataFrame:
 
 
 def _mark(df: DataFrame, column: str, keys: DataFrame, outcome: str) -> DataFrame:
-    """Give rows without an outcome this one if their column is among keys(key_value), NULL being a key too."""
-    found = keys.select(F.col("key_value").alias("_key"), F.lit(outcome).alias("_new"))
+    """Give rows without an outcome this one if their column is among keys(key_value), NULL being a key too.
+
+    The keys are stored first: once their size is known, a short list goes to the rows, which stay where they are.
+    """
+    found = _stored(keys.select("key_value")).select(F.col("key_value").alias("_key"), F.lit(outcome).alias("_new"))
     joined = df.join(found, df[column].eqNullSafe(found["_key"]), "left")
     return joined.withColumn(OUTCOME, F.coalesce(OUTCOME, "_new")).drop("_key", "_new")
 
@@ -72,7 +73,8 @@ def judge_tables(customers: DataFrame, loans: DataFrame, defaults: DataFrame) ->
     loans = _settled(_mark(judged, "customer_id", missing, "MISSING_REFERENCE"))
 
     judged = _judged_alone(defaults, ())
-    latest = _open(judged).groupBy(F.col("loan_id").alias("_loan")).agg(F.max("recorded_at").alias("_latest"))
+    latest = _open(judged).groupBy(F.col("loan_id").alias("_loan")).agg(F.max("recorded_at").alias("_latest"), F.count(F.lit(1)).alias("_records"))
+    latest = _stored(latest.where("_records > 1").drop("_records"))
     judged = judged.join(latest, judged["loan_id"].eqNullSafe(latest["_loan"]), "left")
     superseded = F.when(F.col("recorded_at").isNull() | (F.col("recorded_at") < F.col("_latest")), "SUPERSEDED")
     judged = judged.withColumn(OUTCOME, F.coalesce(OUTCOME, F.when(F.col("_latest").isNotNull(), superseded))).drop("_loan", "_latest")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from creditlake.operators.copies import with_occurrence
 from creditlake.plans import builders, checks, jobs, layout, publish, repair
 from creditlake.sources.tables import read_table, replace_table
 from tests.conftest import data_dir
@@ -67,6 +68,21 @@ def test_repairing_repaired_tables_publishes_every_row(spark):
     assert _rows(again) == sorted((t, "PUBLISHED", counts[t, "PUBLISHED"]) for t in names)
 
 
+def test_rows_are_numbered_where_they_were_counted(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 7).alias("v")).repartition(3)
+    together = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(together)
+    spark.conf.set(together, "false")
+    try:
+        counted_at = F.pmod(F.hash("id", "v"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        moved = with_occurrence(rows).where(F.spark_partition_id() != counted_at).count()
+    finally:
+        spark.conf.set(together, before)
+    assert moved == 0
+    copies = spark.range(25).select(F.when(F.col("id") < 23, "many").otherwise("few").alias("v"))
+    assert _rows(with_occurrence(copies, chunk=10)) == [("few", 1), ("few", 2), *sorted((("many", n) for n in range(1, 24)), key=repr)]
+
+
 def test_repairs_cascade(spark):
     # Made up for the test: customer 2 breaks a rule, so loan 20 and then its default record lose their references.
     customers = spark.createDataFrame([(1, 10.0, 1.0), (2, -1.0, 1.0), (3, None, None), (3, 5.0, None)],
