@@ -39,11 +39,14 @@ PROFILE = T.StructType([
 
 
 def lines_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """Application lines as their files land in ``source_dir``, each delivered file whole."""
+    """Application lines as their files land in ``source_dir``, each delivered file whole.
+
+    A micro-batch may be one large file, which one task reads; its lines are then dealt to all cores.
+    """
     reader = spark.readStream.schema(APPLICATION_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source_dir).repartition(spark.sparkContext.defaultParallelism, "file_id", "line_no")
 
 
 def ingest_application_stream(spark: SparkSession, source_dir: str, staging_dir: str, rejects_dir: str,
