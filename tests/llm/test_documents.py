@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 
 from creditlake.llm import decontamination, jaccard_join, line_dedup, packing, repeated_text, toxicity
+from creditlake.session import checkpoint_root
 
 ODD = [(900, None), (901, ""), (902, "  \n\t"), (903, "word"), (904, "word"), (None, "no id here"), (905, "é" * 3000)]
 
@@ -86,6 +87,47 @@ def test_lines_go_and_documents_left_empty_with_them(docs_of):
     assert rows.columns == ["doc_id", "text", "score", "n"]
 
 
+def compared(monkeypatch, module, name: str) -> list[int]:
+    """How many pairs each call of module.name gets, filled in as they happen."""
+    counts, compare = [], getattr(module, name)
+
+    def counting(pairs, *args):
+        counts.append(pairs.count())
+        return compare(pairs, *args)
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def changed_copies(changes: list[int], n: int = 100) -> list[str]:
+    """Copies of one made-up text, each with so many words replaced, ten words apart."""
+    out = []
+    for k, count in enumerate(changes):
+        text = words(50, n)
+        for i in range(count):
+            text[(10 * i + k % 10) % n] = f"own{k}x{i}"
+        out.append(" ".join(text))
+    return out
+
+
+def test_changed_copies_are_not_all_compared_with_each_other(docs_of, monkeypatch):
+    counts = compared(monkeypatch, jaccard_join, "_verified")
+    rows = jaccard_join.near_duplicates(docs_of(dict(enumerate(changed_copies([4] * 60 + [0] * 20 + [1] * 60))))).collect()
+    assert {r.component_id for r in rows if r.doc_id >= 60} == {60}
+    assert all(r.component_id == r.doc_id for r in rows if r.doc_id < 60)
+    assert sum(counts) < 3 * len(rows)
+
+
+@pytest.mark.parametrize("operator", [jaccard_join.near_duplicates])
+def test_only_the_result_stays_on_the_shared_folder(docs_of, operator):
+    docs = docs_of(dict(enumerate([*family(1, 5), "one\none"])))
+    folders = lambda: {path for path, _, files in os.walk(checkpoint_root(docs.sparkSession)) if "_SUCCESS" in files}
+    before = folders()
+    result = operator(docs)
+    assert len(folders() - before) == 1
+    assert result.count() > 0
+
+
 def test_repeated_bytes_match_brute_force(docs_of):
     rng = random.Random(3)
     passage = "".join(rng.choices("abcdé ", k=260))
