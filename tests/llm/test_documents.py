@@ -118,7 +118,15 @@ def test_changed_copies_are_not_all_compared_with_each_other(docs_of, monkeypatc
     assert sum(counts) < 3 * len(rows)
 
 
-@pytest.mark.parametrize("operator", [jaccard_join.near_duplicates])
+def test_lines_unlike_the_first_are_not_all_compared_with_each_other(docs_of, monkeypatch):
+    counts = compared(monkeypatch, line_dedup, "_similar")
+    lines = changed_copies([4, *[1] * 80])
+    rows = line_dedup.repeated_lines(docs_of(dict(enumerate(lines)))).collect()
+    assert {r.doc_id for r in rows} == set(range(2, 81))
+    assert sum(counts) < 5 * len(lines)
+
+
+@pytest.mark.parametrize("operator", [jaccard_join.near_duplicates, line_dedup.repeated_lines])
 def test_only_the_result_stays_on_the_shared_folder(docs_of, operator):
     docs = docs_of(dict(enumerate([*family(1, 5), "one\none"])))
     folders = lambda: {path for path, _, files in os.walk(checkpoint_root(docs.sparkSession)) if "_SUCCESS" in files}
