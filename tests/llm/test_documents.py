@@ -118,6 +118,17 @@ def test_changed_copies_are_not_all_compared_with_each_other(docs_of, monkeypatc
     assert sum(counts) < 3 * len(rows)
 
 
+def test_long_texts_with_a_common_passage_are_not_compared_whole(docs_of, monkeypatch):
+    """Made-up texts of 3000 words; one id comes twice, the second time with a changed copy of another text."""
+    counts = compared(monkeypatch, jaccard_join, "_verified")
+    texts = [[f"own{k}x{i}" for i in range(3000)] + words(52, 60) for k in range(12)]
+    copy = [w if i % 100 else "changed" for i, w in enumerate(texts[9])]
+    rows = jaccard_join.near_duplicates(docs_of([*((k, " ".join(t)) for k, t in enumerate(texts)), (4, " ".join(copy)), (20, None), (None, "a b")])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows if r.doc_id is not None) == [
+        (0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6), (7, 7), (8, 8), (9, 4), (10, 10), (11, 11), (20, 20)]
+    assert counts[1] <= 1
+
+
 def test_lines_unlike_the_first_are_not_all_compared_with_each_other(docs_of, monkeypatch):
     counts = compared(monkeypatch, line_dedup, "_similar")
     lines = changed_copies([4, *[1] * 80])
