publish_year_end_versions: each table is read once, however many years it holds

Symptom: Publishing year-end versions read its tables again for every year, and every earlier year's stored rows again for each version's totals, so the work grew with years times rows.
Evidence: 4.0 million input rows over 11 years made 75 million rows read.
Fix: Loans and default records are stored in one pass, in a part for each year, and the versions list those parts. The totals are computed once for each stored part and then added up by version. A task writes its years side by side, so nothing is sorted for it.
Effect: at 1 GB of input CPU 552 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 0.80 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 0 -> 101 MB; at 6 GB of input CPU 1783 -> 856 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 45.29 -> 4.77 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 0 -> 101 MB; with hot keys, at 1 GB of input CPU 536 -> 318 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 0.80 GB, longest task 4 -> 12 s, peak JVM execution memory of a task 0 -> 101 MB.

@@ -18,6 +18,9 @@ from creditlake.sources.tables import new_location
 
 VERSIONS = "published_versions"
 Parts = dict[int, dict[str, list[str]]]
+#: Spark's setting for how many files a task may write at once; those of further years are written after sorting.
+OPEN_FILES, MOST_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
+NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _versions(spark: SparkSession, database: str) -> Parts:
@@ -33,17 +36,20 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_version(spark: SparkSession, database: str, year: int, added: dict[str, DataFrame], after: int | None = None) -> None:
+def publish_version(spark: SparkSession, database: str, year: int, added: dict[str, DataFrame | list[str]], after: int | None = None) -> None:
     """Publish the version of this year: what version ``after`` holds, if any, and the added rows of each table.
 
-    An earlier version of the same year is replaced; all others stay as they are.
+    Rows are given as a DataFrame, or as the folders of parts that are stored already. An earlier
+    version of the same year is replaced; all others stay as they are.
     """
     versions = _versions(spark, database)
     parts = {}
     for table, rows in added.items():
-        path = new_location(spark, database, table)
-        rows.write.parquet(path)
-        parts[table] = [*(versions[after][table] if after is not None else []), path]
+        if isinstance(rows, DataFrame):
+            path = new_location(spark, database, table)
+            rows.write.parquet(path)
+            rows = [path]
+        parts[table] = [*(versions[after][table] if after is not None else []), *rows]
     versions[year] = parts
     rows = ", ".join(f"({y}, {_text(t)}, array({', '.join(map(_text, paths))}), {str(y == max(versions)).lower()})"
                      for y, tables in sorted(versions.items()) for t, paths in tables.items())
@@ -57,33 +63,54 @@ def read_version(spark: SparkSession, database: str, table: str, year: int | Non
     return spark.read.parquet(*versions[max(versions) if year is None else year][table])
 
 
+def _stored_by_year(df: DataFrame, date: str, database: str, table: str) -> dict[int | None, str]:
+    """Store df in one pass, a part for each year of its date; the parts' folders by year, None for rows without a date."""
+    spark = df.sparkSession
+    path, before = new_location(spark, database, table), spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, MOST_OPEN_FILES)
+    try:
+        df.withColumn("part_year", F.year(date)).write.partitionBy("part_year").parquet(path)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root) if f.isDirectory()]
+    years = {name: name.removeprefix("part_year=") for name in names if name.startswith("part_year=")}
+    return {None if year == NO_YEAR else int(year): f"{path}/{name}" for name, year in years.items()}
+
+
 def publish_year_end_versions(spark: SparkSession, customers: DataFrame, loans: DataFrame, defaults: DataFrame, database: str) -> DataFrame:
     """One version for each calendar year with a loan or a default record, holding what was granted and recorded by its end.
 
     Every version has all customers; loans without a date are in every version too. Returns, from the
     stored versions, the rows and total amount of each table.
     """
-    granted, recorded = F.year("origination_date"), F.year("recorded_at")
-    years = loans.select(granted.alias("y")).union(defaults.select(recorded.alias("y"))).where("y is not null").distinct()
-    before, published = None, sorted(r["y"] for r in years.collect())  # calendar years
+    dated = {"loans": (loans, _stored_by_year(loans, "origination_date", database, "loans")),
+             "defaults": (defaults, _stored_by_year(defaults, "recorded_at", database, "defaults"))}
+    before, published = None, sorted({year for _, parts in dated.values() for year in parts if year is not None})
     for year in published:
         first = before is None
-        publish_version(spark, database, year, {
-            "customers": customers if first else customers.limit(0),
-            "loans": loans.where((granted == year) | (granted.isNull() & F.lit(first))),
-            "defaults": defaults.where((recorded == year) | (recorded.isNull() & F.lit(first)))}, before)
+        added = {"customers": customers if first else []}
+        for table, (df, parts) in dated.items():
+            new = [parts[y] for y in ((None, year) if first else (year,)) if y in parts]
+            added[table] = new or (df.limit(0) if first else [])  # the first part says which columns there are
+        publish_version(spark, database, year, added, before)
         before = year
     return version_totals(spark, database, published, {"loans": "loan_amnt", "defaults": "outstanding_balance"})
 
 
 def version_totals(spark: SparkSession, database: str, years: list[int], amounts: dict[str, str]) -> DataFrame:
-    """Rows and summed amount of each table in the stored versions of these years, the latest being the current one."""
-    versions, totals = _versions(spark, database), []
-    for year in years:
-        for table in versions[year]:
-            amount = F.sum(amounts[table]) if table in amounts else F.lit(None)
-            totals.append(read_version(spark, database, table, year).agg(F.count(F.lit(1)).alias("row_count"), amount.cast("decimal(22,2)").alias("total_amount"))
-                          .select(F.lit(year).alias("version_year"), F.lit(table).alias("table_name"), "row_count", "total_amount",
-                                  F.lit(year == max(years)).alias("is_current")))
-    schema = "version_year int, table_name string, row_count long, total_amount decimal(22,2), is_current boolean"
-    return union_all(totals) if totals else spark.createDataFrame([], schema)
+    """Rows and summed amount of each table in the stored versions of these years, the latest being the current one.
+
+    Each stored part is read once, however many versions hold it.
+    """
+    if not years:
+        return spark.createDataFrame([], "version_year int, table_name string, row_count long, total_amount decimal(22,2), is_current boolean")
+    held = spark.table(f"{database}.{VERSIONS}").where(F.col("version_year").isin(years)).select("version_year", "table_name", F.explode("parts").alias("part"))
+    parts = []
+    for row in held.select("table_name", "part").distinct().collect():  # some for each year and table
+        amount = F.sum(amounts[row["table_name"]]) if row["table_name"] in amounts else F.lit(None)
+        parts.append(spark.read.parquet(row["part"]).agg(F.count(F.lit(1)).alias("rows"), amount.cast("decimal(22,2)").alias("amount"))
+                     .select(F.lit(row["part"]).alias("part"), "rows", "amount"))
+    totals = F.broadcast(held).join(union_all(parts), "part").groupBy("version_year", "table_name").agg(
+        F.sum("rows").alias("row_count"), F.sum("amount").cast("decimal(22,2)").alias("total_amount"))
+    return totals.withColumn("is_current", F.col("version_year") == max(years))
